@@ -137,11 +137,8 @@ def open_access_by_month(current: DataFrame) -> DataFrame:
 
 
 def _institutions(latest: DataFrame) -> DataFrame:
-    inst = F.explode(F.flatten(F.transform(
-        F.col("authorships"),
-        lambda a: F.coalesce(a.getField("institutions"),
-                             F.array().cast(a.getField("institutions").dataType)))))
-    return (latest.select("work_id", "cited_by_count", inst.alias("i"))
+    a = latest.select("work_id", "cited_by_count", F.explode("authorships").alias("a"))
+    return (a.select("work_id", "cited_by_count", F.explode("a.institutions").alias("i"))
             .where(F.col("i").isNotNull()))
 
 
