@@ -77,3 +77,20 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def relative_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """(path relative to ``root``, size) of the visible files under ``root``."""
+    fs_, p = _fs(spark, root)
+    if not fs_.exists(p):
+        return []
+    prefix = fs_.makeQualified(p).toString().rstrip("/") + "/"
+    out = []
+    it = fs_.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        full = st.getPath().toString()
+        rel = full[len(prefix):] if full.startswith(prefix) else full
+        if not any(part.startswith(("_", ".")) for part in rel.split("/")):
+            out.append((rel, int(st.getLen())))
+    return out

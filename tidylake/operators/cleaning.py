@@ -81,23 +81,33 @@ def _flat_columns(rec: Column) -> list[Column]:
     ]
 
 
+def kept_line(parsed_rec: Column, is_object: Column) -> Column:
+    """True for a line the flattening keeps: a JSON object with a title and an
+    exact ``yyyy-MM-dd`` publication date.
+
+    The object test is explicit because the optimizer may prune the parse to the
+    fields a plan needs, and a line cut off after those fields must still drop.
+    """
+    return (is_object & parsed_rec.getField("title").isNotNull()
+            & parse_iso_date(parsed_rec.getField("publication_date")).isNotNull())
+
+
 def flatten_records(parsed: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
-    """Flatten parsed records (column ``rec``) into the eight cleaned columns,
-    dropping records without a title or a valid publication date.
+    """Flatten parsed lines (columns ``rec`` and ``is_object`` from
+    :func:`parse_work_lines`) into the eight cleaned columns, dropping lines that
+    are not JSON objects or lack a title or a valid publication date.
 
     ``keep`` names extra columns of ``parsed`` (such as the line's ingest time)
     to carry along.
     """
-    flat = parsed.select(*[F.col(k) for k in keep], *_flat_columns(F.col("rec")))
-    return (flat.where(F.col("title").isNotNull() & F.col("publication_date").isNotNull())
-            .select(*WORKS_CLEAN_COLUMNS, *keep))
+    rows = parsed.where(kept_line(F.col("rec"), F.col("is_object")))
+    return rows.select(*_flat_columns(F.col("rec")), *[F.col(k) for k in keep])
 
 
 def flatten_works(lines: DataFrame, text_col: str = "line",
                   keep: list[str] | tuple = ()) -> DataFrame:
     """Landed NDJSON lines to cleaned works: one row per kept line."""
-    parsed = lines.withColumn("rec", F.from_json(F.col(text_col), WORK_RECORD))
-    return flatten_records(parsed, keep)
+    return flatten_records(parse_work_lines(lines, text_col), keep)
 
 
 def works_drop_reason(rec: Column, is_object: Column) -> Column:
