@@ -34,7 +34,7 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     db, table = _split(name)
-    return spark.catalog.tableExists(table, db)
+    return spark.catalog.tableExists(f"{db}.{table}")
 
 
 def _bare_view(spark: SparkSession, name: str) -> None:

@@ -247,3 +247,152 @@ def show_create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return show_create(spark, CROSSINGS_TABLE)
 
 
+
+
+# Reference SQL (DuckDB) stating what each crossing report returns, over the raw
+# table registered as view ``crossings_raw``. Tests compare the reports with it.
+CLEANED_CROSSINGS_SQL = r"""
+cleaned AS (
+  SELECT line_no, port_name, state, port_code, border,
+    COALESCE(
+      CASE WHEN regexp_full_match(date, '(0[1-9]|1[0-2])/[0-9]{4}')
+           THEN make_date(CAST(substr(date, 4, 4) AS INTEGER), CAST(substr(date, 1, 2) AS INTEGER), 1) END,
+      CASE WHEN regexp_full_match(date, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{4}')
+           THEN CAST(strptime(date, '%B %Y') AS DATE) END,
+      CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END) AS date,
+    measure,
+    CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+([.][0-9]+)?')
+         THEN TRY_CAST(regexp_extract(trim(value), '^[+-]?[0-9]+') AS INTEGER) END AS value,
+    latitude, longitude
+  FROM crossings_raw
+  WHERE port_name IS NOT NULL AND port_name <> '' AND date IS NOT NULL AND date <> ''
+    AND value IS NOT NULL AND value <> ''
+),
+clean AS (SELECT * FROM cleaned WHERE date IS NOT NULL)
+"""
+
+CLEAN_CROSSINGS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + " SELECT * FROM clean"
+
+YEARLY_CROSSINGS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(sum(value) AS BIGINT) AS total_crossings
+FROM clean GROUP BY 1 ORDER BY 1"""
+
+BUSIEST_PORTS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT port_name, state, CAST(sum(value) AS BIGINT) AS total FROM clean
+GROUP BY port_name, state
+ORDER BY total DESC NULLS LAST, port_name ASC NULLS LAST, state ASC NULLS LAST LIMIT 10"""
+
+YEARLY_BY_BORDER_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT CAST(year(date) AS INTEGER) AS year, border, CAST(sum(value) AS BIGINT) AS total_crossings,
+       count(DISTINCT port_name) AS num_ports,
+       CAST(round(avg(value)) AS DOUBLE) AS avg_per_record
+FROM clean GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
+
+CROSSINGS_SUMMARY_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT state, border, measure, CAST(sum(value) AS BIGINT) AS total_crossings FROM clean
+GROUP BY 1, 2, 3
+ORDER BY total_crossings DESC NULLS LAST, state NULLS LAST, border NULLS LAST, measure NULLS LAST"""
+
+MONTHLY_PORT_SERIES_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT port_name, state, measure, CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS records
+FROM clean GROUP BY 1, 2, 3, 4"""
+
+_SERIES = "WITH " + CLEANED_CROSSINGS_SQL + """, series AS (
+SELECT port_name, state, measure, CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS records
+FROM clean GROUP BY 1, 2, 3, 4)"""
+
+PORT_ROLLING_12M_SQL = _SERIES + """
+SELECT a.port_name, a.state, a.measure, a.month, a.total,
+       (SELECT CAST(sum(b.total) AS BIGINT) FROM series b
+        WHERE b.port_name IS NOT DISTINCT FROM a.port_name AND b.state IS NOT DISTINCT FROM a.state
+          AND b.measure IS NOT DISTINCT FROM a.measure
+          AND b.month > a.month - INTERVAL 12 MONTH AND b.month <= a.month) AS rolling_12m
+FROM series a"""
+
+YOY_BY_BORDER_MEASURE_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """, y AS (
+SELECT border, measure, CAST(year(date) AS INTEGER) AS year, CAST(sum(value) AS BIGINT) AS total
+FROM clean GROUP BY 1, 2, 3)
+SELECT a.border, a.measure, a.year, a.total, p.total AS prev_total, a.total - p.total AS change,
+       CASE WHEN p.total <> 0 THEN CAST(a.total - p.total AS DOUBLE) / p.total END AS pct_change
+FROM y a LEFT JOIN y p ON p.border IS NOT DISTINCT FROM a.border
+  AND p.measure IS NOT DISTINCT FROM a.measure AND p.year = a.year - 1"""
+
+PORT_RANK_BY_YEAR_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """, t AS (
+SELECT CAST(year(date) AS INTEGER) AS year, port_name, state, CAST(sum(value) AS BIGINT) AS total
+FROM clean GROUP BY 1, 2, 3 HAVING sum(value) IS NOT NULL)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY total DESC) AS INTEGER) AS rank
+FROM t) WHERE rank <= 10"""
+
+MEASURE_SHARE_BY_BORDER_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """, t AS (
+SELECT CAST(year(date) AS INTEGER) AS year, border, measure, CAST(sum(value) AS BIGINT) AS total
+FROM clean GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN sum(total) OVER (PARTITION BY year, border) <> 0
+   THEN CAST(total AS DOUBLE) / sum(total) OVER (PARTITION BY year, border) END AS share FROM t"""
+
+PORT_PEAK_MONTH_SQL = _SERIES + """
+SELECT port_name, state, measure,
+       min(month) FILTER (WHERE total = mx) AS peak_month, max(mx) AS peak_total, count(*) AS months
+FROM (SELECT *, max(total) OVER (PARTITION BY port_name, state, measure) AS mx FROM series)
+GROUP BY 1, 2, 3 HAVING max(mx) IS NOT NULL"""
+
+SERIES_GAPS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """, m AS (
+SELECT DISTINCT port_name, state, measure, CAST(date_trunc('month', date) AS DATE) AS month FROM clean),
+n AS (SELECT *, lead(month) OVER (PARTITION BY port_name, state, measure ORDER BY month) AS nxt FROM m)
+SELECT port_name, state, measure, CAST(month + INTERVAL 1 MONTH AS DATE) AS gap_start,
+       CAST(nxt - INTERVAL 1 MONTH AS DATE) AS gap_end,
+       CAST(datediff('month', month, nxt) - 1 AS INTEGER) AS missing_months
+FROM n WHERE datediff('month', month, nxt) > 1"""
+
+CROSSINGS_OUTLIERS_SQL = _SERIES + """, s AS (
+SELECT *, count(*) OVER w AS n, avg(total) OVER w AS mean, stddev_pop(total) OVER w AS std
+FROM series WHERE total IS NOT NULL
+WINDOW w AS (PARTITION BY port_name, state, measure))
+SELECT port_name, state, measure, month, total, mean, std, (total - mean) / std AS z
+FROM s WHERE n >= 12 AND std > 0 AND abs(total - mean) > 3 * std"""
+
+CROSSINGS_CONFLICTS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT port_name, state, measure, date, count(DISTINCT value) AS n_values,
+       min(value) AS min_value, max(value) AS max_value, count(*) AS rows
+FROM clean GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) >= 2"""
+
+CROSSINGS_DEDUPE_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT port_name, state, port_code, border, date, measure, value, latitude, longitude,
+       count(*) AS copies, min(line_no) AS first_line_no
+FROM clean GROUP BY ALL"""
+
+CROSSINGS_CURRENT_COUNTS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT port_name, state, measure, date, line_no, port_code, border, value, latitude, longitude,
+       count(*) OVER (PARTITION BY port_name, state, measure, date) AS versions
+FROM clean
+QUALIFY row_number() OVER (PARTITION BY port_name, state, measure, date ORDER BY line_no DESC) = 1"""
+
+CROSSINGS_QUARANTINE_SQL = r"""
+SELECT line_no, reason, date AS raw_date, value AS raw_value FROM (
+  SELECT *, CASE
+    WHEN port_name IS NULL OR port_name = '' THEN 'missing_port_name'
+    WHEN date IS NULL OR date = '' THEN 'missing_date'
+    WHEN value IS NULL OR value = '' THEN 'missing_value'
+    WHEN NOT (regexp_full_match(date, '(0[1-9]|1[0-2])/[0-9]{4}')
+      OR regexp_full_match(date, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{4}')
+      OR (regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL))
+      THEN 'bad_date' END AS reason
+  FROM crossings_raw) WHERE reason IS NOT NULL"""
+
+WRITE_CROSSINGS_BY_YEAR_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT *, CAST(year(date) AS INTEGER) AS year FROM clean"""
+
+DISCOVER_PARTITIONS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT DISTINCT 'year=' || CAST(year(date) AS VARCHAR) AS partition FROM clean"""
+
+EXPORT_BY_DATE_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT state, border, measure, CAST(sum(value) AS BIGINT) AS total_crossings,
+       DATE '2025-07-01' AS run_date FROM clean GROUP BY 1, 2, 3"""
+
+EXPORT_REPORTS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """
+SELECT 'yearly_crossings' AS report, count(DISTINCT year(date)) AS rows FROM clean
+UNION ALL SELECT 'busiest_ports', least(10, (SELECT count(*) FROM (SELECT DISTINCT port_name, state FROM clean)))
+UNION ALL SELECT 'yearly_by_border', (SELECT count(*) FROM (SELECT DISTINCT year(date), border FROM clean))
+UNION ALL SELECT 'crossings_summary_export', (SELECT count(*) FROM (SELECT DISTINCT state, border, measure FROM clean))"""
