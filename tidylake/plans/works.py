@@ -161,3 +161,180 @@ def works_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     output of a new lake; return them."""
     lake = new_lake(spark)
     return jobs.write_works_quarantine(spark, work_lines(spark, tables_dir), lake)
+
+
+# Reference SQL (DuckDB) stating what each works report returns, over the landed
+# lines registered as view ``work_lines``. Tests compare the reports with it.
+PARSED_WORKS_SQL = r"""
+objects AS (
+  SELECT file_path, line_no, ingest_ts, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS is_object
+  FROM work_lines
+),
+fields AS (
+  SELECT file_path, line_no, ingest_ts, line, is_object,
+    CASE WHEN is_object THEN CAST(line AS JSON) END AS j
+  FROM objects
+),
+parsed AS (
+  SELECT file_path, line_no, ingest_ts, line, is_object,
+    j->>'$.id' AS id, j->>'$.title' AS title, j->>'$.publication_date' AS pub_text,
+    CASE WHEN regexp_full_match(j->>'$.publication_date', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(j->>'$.publication_date', '%Y-%m-%d') AS DATE) END AS publication_date,
+    CASE WHEN json_type(j, '$.cited_by_count') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(j->>'$.cited_by_count' AS BIGINT) END AS cited64,
+    CASE WHEN json_type(j, '$.open_access.is_oa') = 'BOOLEAN'
+         THEN CAST(j->>'$.open_access.is_oa' AS BOOLEAN) END AS is_open_access,
+    j->>'$.open_access.oa_status' AS open_access_status,
+    CASE WHEN json_type(j, '$.authorships') = 'ARRAY'
+         THEN CAST(j->'$.authorships' AS JSON[]) END AS auths
+  FROM fields
+),
+named AS (
+  SELECT *,
+    CASE WHEN auths IS NULL THEN NULL ELSE list_filter(list_transform(auths,
+        lambda a: a->>'$.author.display_name'), lambda x: x IS NOT NULL) END AS author_list,
+    CASE WHEN auths IS NULL THEN NULL
+         WHEN coalesce(list_bool_or(list_transform(auths,
+              lambda a: coalesce(json_type(a, '$.institutions'), 'MISSING') <> 'ARRAY')), false)
+         THEN NULL
+         ELSE flatten(list_transform(auths, lambda a: list_transform(
+              CAST(a->'$.institutions' AS JSON[]), lambda i: i->>'$.display_name'))) END AS inst_list
+  FROM parsed
+),
+kept AS (
+  SELECT file_path, line_no, ingest_ts, auths,
+    id AS work_id, title, publication_date,
+    CASE WHEN cited64 BETWEEN -2147483648 AND 2147483647 THEN CAST(cited64 AS INTEGER) END AS cited_by_count,
+    is_open_access, open_access_status,
+    CASE WHEN author_list IS NOT NULL THEN array_to_string(author_list, ', ') END AS author_names,
+    CASE WHEN inst_list IS NOT NULL THEN array_to_string(list_filter(inst_list,
+        lambda x, i: x IS NOT NULL AND list_position(inst_list, x) = i), '; ') END AS institution_names
+  FROM named
+  WHERE is_object AND title IS NOT NULL AND publication_date IS NOT NULL
+)
+"""
+
+_FLAT = ("work_id, title, publication_date, cited_by_count, is_open_access, open_access_status, "
+         "author_names, institution_names")
+
+FLATTEN_WORKS_SQL = "WITH " + PARSED_WORKS_SQL + f" SELECT {_FLAT} FROM kept"
+
+TOP_CITED_WORKS_SQL = "WITH " + PARSED_WORKS_SQL + """
+SELECT DISTINCT title, cited_by_count, author_names, institution_names FROM kept
+ORDER BY cited_by_count DESC NULLS LAST, title NULLS LAST, author_names NULLS LAST,
+         institution_names NULLS LAST LIMIT 20"""
+
+WORKS_DAILY_COUNTS_SQL = "WITH " + PARSED_WORKS_SQL + """
+SELECT publication_date, count(*) AS rows, count(DISTINCT work_id) AS works FROM kept GROUP BY 1"""
+
+TRAILING_WINDOW_WORKS_SQL = "WITH " + PARSED_WORKS_SQL + f"""
+SELECT {_FLAT} FROM kept
+WHERE publication_date BETWEEN DATE '2025-06-16' - INTERVAL 30 DAY AND DATE '2025-06-16'"""
+
+WORKS_QUARANTINE_SQL = "WITH " + PARSED_WORKS_SQL + """
+SELECT file_path, line_no, CASE WHEN is_object THEN id END AS work_id,
+  CASE WHEN NOT is_object THEN 'bad_json' WHEN title IS NULL THEN 'missing_title'
+       WHEN pub_text IS NULL THEN 'missing_date' WHEN publication_date IS NULL THEN 'bad_date' END AS reason
+FROM parsed WHERE NOT is_object OR title IS NULL OR publication_date IS NULL"""
+
+_CURRENT = "WITH " + PARSED_WORKS_SQL + """, lines AS (
+  SELECT DISTINCT ON (file_path, line_no) * FROM kept),
+current AS (
+  SELECT *, min(ingest_ts) OVER w AS first_seen, max(ingest_ts) OVER w AS last_seen,
+         count(*) OVER w AS fetches
+  FROM lines WINDOW w AS (PARTITION BY work_id)
+  QUALIFY row_number() OVER (PARTITION BY work_id
+                             ORDER BY ingest_ts DESC, file_path DESC, line_no DESC) = 1)"""
+
+MERGE_WORKS_CURRENT_SQL = _CURRENT + f"""
+SELECT {_FLAT}, first_seen, last_seen, fetches FROM current"""
+
+OPEN_ACCESS_BY_MONTH_SQL = _CURRENT + """
+SELECT CAST(date_trunc('month', publication_date) AS DATE) AS month, open_access_status,
+       count(*) AS works,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', publication_date) AS DATE)) AS share
+FROM current GROUP BY 1, 2"""
+
+_INSTITUTIONS = _CURRENT + """, inst AS (
+  SELECT work_id, cited_by_count, i->>'$.display_name' AS name, i->>'$.country_code' AS country_code
+  FROM (SELECT work_id, cited_by_count, unnest(CAST(a->'$.institutions' AS JSON[])) AS i
+        FROM (SELECT work_id, cited_by_count, unnest(auths) AS a FROM current)
+        WHERE json_type(a, '$.institutions') = 'ARRAY')
+  WHERE json_type(i) = 'OBJECT')"""
+
+TOP_INSTITUTIONS_SQL = _INSTITUTIONS + """
+SELECT name AS institution_name, count(*) AS works,
+       CAST(coalesce(sum(cited_by_count), 0) AS BIGINT) AS citations
+FROM (SELECT DISTINCT name, work_id, cited_by_count FROM inst WHERE name IS NOT NULL)
+GROUP BY 1 ORDER BY works DESC, citations DESC, institution_name LIMIT 20"""
+
+INSTITUTION_COUNTRIES_SQL = _INSTITUTIONS + """
+SELECT country_code, count(DISTINCT work_id) AS works, count(DISTINCT name) AS institutions
+FROM inst GROUP BY 1"""
+
+_AUTHORS = _CURRENT + """, auth AS (
+  SELECT work_id, a->>'$.author.id' AS author_id, a->>'$.author.display_name' AS author_name
+  FROM (SELECT work_id, unnest(auths) AS a FROM current)
+  WHERE a->>'$.author.id' IS NOT NULL)"""
+
+TOP_AUTHORS_SQL = _AUTHORS + """
+SELECT author_id, min(author_name) AS author_name, count(DISTINCT work_id) AS works
+FROM auth GROUP BY 1 ORDER BY works DESC, author_id LIMIT 20"""
+
+COAUTHOR_PAIRS_SQL = _AUTHORS + """, d AS (SELECT DISTINCT work_id, author_id FROM auth)
+SELECT x.author_id AS author_a, y.author_id AS author_b, count(*) AS works
+FROM d x JOIN d y ON x.work_id = y.work_id AND x.author_id < y.author_id
+GROUP BY 1, 2"""
+
+PRIMARY_AUTHOR_SQL = "WITH " + PARSED_WORKS_SQL + """
+SELECT work_id, auths[1]->>'$.author.display_name' AS primary_author,
+       auths[1]->>'$.institutions[0].display_name' AS primary_institution,
+       auths[1]->>'$.institutions[0].country_code' AS primary_country
+FROM kept"""
+
+REFETCH_REPORT_SQL = "WITH " + PARSED_WORKS_SQL + """
+SELECT id AS work_id, count(*) AS lines, count(DISTINCT file_path) AS files,
+       count(DISTINCT line) AS versions, count(DISTINCT cited64) AS count_values
+FROM parsed WHERE is_object AND id IS NOT NULL GROUP BY 1"""
+
+CITATION_GROWTH_SQL = "WITH " + PARSED_WORKS_SQL + """, r AS (
+  SELECT * FROM parsed WHERE is_object AND id IS NOT NULL),
+c AS (
+  SELECT id, first(cited64 ORDER BY ingest_ts, file_path, line_no) AS first_count,
+         first(cited64 ORDER BY ingest_ts DESC, file_path DESC, line_no DESC) AS last_count
+  FROM r WHERE cited64 IS NOT NULL GROUP BY 1)
+SELECT r.id AS work_id, count(*) AS fetches, min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen,
+       any_value(c.first_count) AS first_count, any_value(c.last_count) AS last_count,
+       any_value(c.last_count) - any_value(c.first_count) AS growth
+FROM r LEFT JOIN c ON c.id = r.id GROUP BY 1"""
+
+LANDING_LAG_SQL = "WITH " + PARSED_WORKS_SQL + """, l AS (
+  SELECT *, CAST(ingest_ts AS DATE) AS ingest_date,
+         date_diff('day', publication_date, CAST(ingest_ts AS DATE)) AS lag FROM kept)
+SELECT ingest_date, CASE WHEN lag < 0 THEN 'future' WHEN lag <= 7 THEN '0-7'
+                         WHEN lag <= 30 THEN '8-30' ELSE 'over_30' END AS bucket,
+       count(*) AS lines, count(DISTINCT work_id) AS works
+FROM l GROUP BY 1, 2"""
+
+LATE_WORKS_SQL = "WITH " + PARSED_WORKS_SQL + """, f AS (
+  SELECT work_id, publication_date, ingest_ts AS first_seen FROM kept
+  QUALIFY row_number() OVER (PARTITION BY work_id ORDER BY ingest_ts, file_path, line_no) = 1)
+SELECT *, CAST(date_diff('day', publication_date, CAST(first_seen AS DATE)) AS INTEGER) AS lag_days
+FROM f WHERE date_diff('day', publication_date, CAST(first_seen AS DATE)) > 30"""
+
+EXPLODE_AUTHORSHIPS_SQL = "WITH " + PARSED_WORKS_SQL + """, a AS (
+  SELECT work_id, CASE WHEN len(auths) > 0 THEN auths ELSE [NULL::JSON] END AS l FROM kept),
+e AS (
+  SELECT work_id, CASE WHEN len(l) = 1 AND l[1] IS NULL THEN NULL ELSE p END AS author_position,
+         l[p] AS au
+  FROM (SELECT work_id, l, unnest(range(1, len(l) + 1)) AS p FROM a)),
+i AS (
+  SELECT work_id, author_position, au->>'$.author.display_name' AS author_name,
+    CASE WHEN json_type(au, '$.institutions') = 'ARRAY' AND json_array_length(au, '$.institutions') > 0
+         THEN CAST(au->'$.institutions' AS JSON[]) ELSE [NULL::JSON] END AS il
+  FROM e)
+SELECT work_id, CAST(author_position AS INTEGER) AS author_position, author_name,
+       CAST(CASE WHEN len(il) = 1 AND il[1] IS NULL THEN NULL ELSE q END AS INTEGER) AS institution_position,
+       il[q]->>'$.display_name' AS institution_name, il[q]->>'$.country_code' AS country_code
+FROM (SELECT *, unnest(range(1, len(il) + 1)) AS q FROM i)"""
