@@ -89,3 +89,39 @@ def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_audit_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary of the run log per job and day."""
     return run_audit_daily_of(run_audit_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the run-log summaries, over view ``run_audit``.
+NORMALIZED_AUDIT_SQL = r"""
+d AS (SELECT DISTINCT * FROM run_audit),
+n AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(run_timestamp),
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?')
+         THEN CAST(CAST(replace(replace(trim(run_timestamp), 'T', ' '), 'Z', '') AS TIMESTAMP)
+                   AS TIMESTAMP) END AS ts,
+    upper(status) AS st,
+    CASE WHEN regexp_full_match(regexp_replace(trim(processing_duration_seconds), 's$', ''),
+                                '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+         THEN CAST(regexp_replace(trim(processing_duration_seconds), 's$', '') AS DOUBLE) END AS dur
+  FROM d)
+"""
+
+RUN_HISTORY_SQL = "WITH " + NORMALIZED_AUDIT_SQL + """
+SELECT job_id, count(*) AS runs, count(*) FILTER (WHERE st = 'FAILED') AS failures,
+       max(ts) AS last_run,
+       arg_max(st, (ts, CASE WHEN st = 'FAILED' THEN 1 ELSE 0 END)) AS last_status,
+       CAST(sum(records_processed) FILTER (WHERE st = 'SUCCESS') AS BIGINT) AS rows_processed,
+       CAST(sum(records_cleaned) FILTER (WHERE st = 'SUCCESS') AS BIGINT) AS rows_cleaned,
+       avg(dur) FILTER (WHERE st = 'SUCCESS') AS avg_duration_seconds
+FROM n GROUP BY 1"""
+
+RUN_AUDIT_DAILY_SQL = "WITH " + NORMALIZED_AUDIT_SQL + """
+SELECT job_id, CAST(ts AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE st = 'FAILED') AS failures,
+       CAST(sum(records_processed) AS BIGINT) AS processed,
+       CAST(sum(records_cleaned) AS BIGINT) AS cleaned,
+       CASE WHEN sum(records_processed) FILTER (WHERE st = 'SUCCESS') <> 0
+            THEN CAST(sum(records_cleaned) FILTER (WHERE st = 'SUCCESS') AS DOUBLE)
+                 / sum(records_processed) FILTER (WHERE st = 'SUCCESS') END AS cleaned_ratio
+FROM n GROUP BY 1, 2"""

@@ -396,3 +396,15 @@ SELECT 'yearly_crossings' AS report, count(DISTINCT year(date)) AS rows FROM cle
 UNION ALL SELECT 'busiest_ports', least(10, (SELECT count(*) FROM (SELECT DISTINCT port_name, state FROM clean)))
 UNION ALL SELECT 'yearly_by_border', (SELECT count(*) FROM (SELECT DISTINCT year(date), border FROM clean))
 UNION ALL SELECT 'crossings_summary_export', (SELECT count(*) FROM (SELECT DISTINCT state, border, measure FROM clean))"""
+
+READ_CROSSINGS_CSV_SQL = """
+SELECT line_no, nullif(port_name, '') AS port_name, nullif(state, '') AS state, port_code,
+       nullif(border, '') AS border, nullif(date, '') AS date, nullif(measure, '') AS measure,
+       nullif(value, '') AS value, latitude, longitude, nullif(point, '') AS point
+FROM crossings_raw"""
+
+DESCRIBE_TABLE_SQL = """
+SELECT * FROM (VALUES ('line_no', 'bigint', NULL), ('port_name', 'string', NULL),
+  ('state', 'string', NULL), ('port_code', 'int', NULL), ('border', 'string', NULL),
+  ('date', 'date', NULL), ('measure', 'string', NULL), ('value', 'int', NULL),
+  ('latitude', 'double', NULL), ('longitude', 'double', NULL)) AS t(col_name, data_type, comment)"""

@@ -310,8 +310,8 @@ SELECT r.id AS work_id, count(*) AS fetches, min(ingest_ts) AS first_seen, max(i
 FROM r LEFT JOIN c ON c.id = r.id GROUP BY 1"""
 
 LANDING_LAG_SQL = "WITH " + PARSED_WORKS_SQL + """, l AS (
-  SELECT *, CAST(ingest_ts AS DATE) AS ingest_date,
-         date_diff('day', publication_date, CAST(ingest_ts AS DATE)) AS lag FROM kept)
+  SELECT *, CAST(timezone('UTC', ingest_ts) AS DATE) AS ingest_date,
+         date_diff('day', publication_date, CAST(timezone('UTC', ingest_ts) AS DATE)) AS lag FROM kept)
 SELECT ingest_date, CASE WHEN lag < 0 THEN 'future' WHEN lag <= 7 THEN '0-7'
                          WHEN lag <= 30 THEN '8-30' ELSE 'over_30' END AS bucket,
        count(*) AS lines, count(DISTINCT work_id) AS works
@@ -320,8 +320,8 @@ FROM l GROUP BY 1, 2"""
 LATE_WORKS_SQL = "WITH " + PARSED_WORKS_SQL + """, f AS (
   SELECT work_id, publication_date, ingest_ts AS first_seen FROM kept
   QUALIFY row_number() OVER (PARTITION BY work_id ORDER BY ingest_ts, file_path, line_no) = 1)
-SELECT *, CAST(date_diff('day', publication_date, CAST(first_seen AS DATE)) AS INTEGER) AS lag_days
-FROM f WHERE date_diff('day', publication_date, CAST(first_seen AS DATE)) > 30"""
+SELECT *, CAST(date_diff('day', publication_date, CAST(timezone('UTC', first_seen) AS DATE)) AS INTEGER) AS lag_days
+FROM f WHERE date_diff('day', publication_date, CAST(timezone('UTC', first_seen) AS DATE)) > 30"""
 
 EXPLODE_AUTHORSHIPS_SQL = "WITH " + PARSED_WORKS_SQL + """, a AS (
   SELECT work_id, CASE WHEN len(auths) > 0 THEN auths ELSE [NULL::JSON] END AS l FROM kept),
@@ -338,3 +338,12 @@ SELECT work_id, CAST(author_position AS INTEGER) AS author_position, author_name
        CAST(CASE WHEN len(il) = 1 AND il[1] IS NULL THEN NULL ELSE q END AS INTEGER) AS institution_position,
        il[q]->>'$.display_name' AS institution_name, il[q]->>'$.country_code' AS country_code
 FROM (SELECT *, unnest(range(1, len(il) + 1)) AS q FROM i)"""
+
+INGEST_RATE_BY_HOUR_SQL = "WITH " + PARSED_WORKS_SQL + """
+SELECT date_trunc('hour', timezone('UTC', ingest_ts)) AS window_start,
+       date_trunc('hour', timezone('UTC', ingest_ts)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS lines, count(*) FILTER (WHERE is_object) AS records,
+       count(DISTINCT id) FILTER (WHERE is_object) AS works
+FROM parsed GROUP BY 1, 2"""
+
+STREAM_FLATTEN_WORKS_SQL = FLATTEN_WORKS_SQL
