@@ -19,15 +19,52 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Full English month names, in calendar order.
+MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
+               "August", "September", "October", "November", "December")
+
+_MM_YYYY = r"^(0[1-9]|1[0-2])/([0-9]{4})$"
+_MONTH_YYYY = r"^(" + "|".join(MONTH_NAMES) + r") ([0-9]{4})$"
+_ISO = r"^([0-9]{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"
+
+
+def _num(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
+
+
+def _month_form(c: Column, form: str) -> Column:
+    # One shape test, then the fields are cut out by position and the date is
+    # built directly. This is much cheaper than a formatter, which has to fail
+    # (and throw) on every value of another form.
+    if form == "MM/yyyy":
+        y = _num(c, 4, 4)
+        return F.when(c.rlike(_MM_YYYY) & (y >= 1), F.make_date(y, _num(c, 1, 2), F.lit(1)))
+    if form == "MMMM yyyy":
+        y = F.substring(c, -4, 4).try_cast("int")
+        month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]),
+                                 F.substring_index(c, " ", 1)).cast("int")
+        return F.when(c.rlike(_MONTH_YYYY) & (y >= 1), F.make_date(y, month, F.lit(1)))
+    if form == "yyyy-MM-dd":
+        y, m, d = _num(c, 1, 4), _num(c, 6, 2), _num(c, 9, 2)
+        last = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+        return F.when(c.rlike(_ISO) & (y >= 1),
+                      F.when(d <= last, F.make_date(y, m, d)))
+    return F.try_to_date(c, form)
+
+
 def parse_month_or_day(c, forms=MONTH_FORMS) -> Column:
-    """First successful parse among ``forms``; NULL when none matches."""
+    """First successful parse among ``forms``; NULL when none matches.
+
+    The three standard forms are matched exactly (two-digit month, full month
+    name with its capital, real calendar day); other forms go to Spark's parser.
+    """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in forms])
+    return F.coalesce(*[_month_form(c, f) for f in forms])
 
 
 def parse_iso_date(c) -> Column:
     """An exact ``yyyy-MM-dd`` calendar date, else NULL."""
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    return _month_form(_col(c), "yyyy-MM-dd")
 
 
 def month_start(c) -> Column:
