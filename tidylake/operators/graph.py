@@ -38,17 +38,15 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         lowest = (e.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nb")))
         stepped = (labels.join(lowest, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        jumped = (stepped.alias("v")
-                  .join(stepped.alias("p"), F.col("v.label") == F.col("p.id"), "left")
-                  .select(F.col("v.id").alias("id"),
-                          F.least(F.col("v.label"),
-                                  F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"))
+                   .select("id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nb", "label")).alias("label")))
+        parent = stepped.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
+        jumped = (stepped.join(parent, stepped["label"] == parent["pid"], "left")
+                  .select("id", "old",
+                          F.least("label", F.coalesce("plabel", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") < F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

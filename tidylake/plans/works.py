@@ -114,12 +114,18 @@ def coauthor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected components of the co-authorship graph, isolated authors included."""
-    lat = latest(spark, tables_dir)
-    vertices = (lat.select(F.explode(F.col("authorships.author.id")).alias("id"))
-                .where(F.col("id").isNotNull()).distinct())
-    edges = ops.coauthor_pairs(lat).select(F.col("author_a").alias("src"),
-                                           F.col("author_b").alias("dst"))
+    """Connected components of the co-authorship graph, isolated authors included.
+
+    The co-authors of one work form a clique; linking each of them to the work's
+    smallest author id instead (a star) keeps exactly the same components with
+    one edge per author rather than one per pair, so the graph stays linear in
+    the data even for works with hundreds of authors.
+    """
+    sets = ops.author_sets(latest(spark, tables_dir))
+    vertices = sets.select(F.explode("authors").alias("id")).distinct()
+    edges = (sets.where(F.size("authors") >= 2)
+             .select(F.col("authors")[0].alias("src"),
+                     F.explode(F.slice("authors", 2, F.size("authors"))).alias("dst")))
     comp = connected_components(spark, vertices, edges)
     return comp.select(F.col("id").alias("author_id"), "component", "size")
 
