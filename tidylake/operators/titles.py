@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidylake.functions.text import normalized_title
+from tidylake.session import workspace
 
 
 def title_duplicates(current: DataFrame) -> DataFrame:
@@ -25,3 +26,66 @@ def title_duplicates(current: DataFrame) -> DataFrame:
         "normalized_title", "work_id", "group_size")
 
 
+
+
+def shingles(text, size: int = 3):
+    """Distinct character ``size``-grams of a text (the whole text if shorter)."""
+    n = F.length(text)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
+                        lambda i: F.substring(text, i, size))
+    return F.array_distinct(grams)
+
+
+def minhash_bands(grams, bands: int, rows: int):
+    """``bands`` band keys, each hashing ``rows`` min-hashes of the set.
+
+    Every gram is hashed once; the ``bands * rows`` hash functions are that hash
+    XOR-ed with different 64-bit constants (each a permutation of the hash
+    values), so the cost is one hash and a few integer operations per gram.
+    """
+    hashed = F.transform(grams, lambda g: F.xxhash64(g))
+    salts = [(0x9E3779B97F4A7C15 * (i + 1)) & 0x7FFFFFFFFFFFFFFF for i in range(bands * rows)]
+
+    def mh(i: int):
+        return F.array_min(F.transform(hashed, lambda h: h.bitwiseXOR(F.lit(salts[i]))))
+    return F.array(*[F.xxhash64(F.lit(b), *[mh(b * rows + r) for r in range(rows)])
+                     for b in range(bands)])
+
+
+def near_duplicate_titles(current: DataFrame, threshold: float = 0.8, bands: int = 24,
+                          rows: int = 4, size: int = 3) -> DataFrame:
+    """Pairs of different normalized titles whose character-trigram Jaccard
+    similarity is at least ``threshold``.
+
+    Works sharing an identical normalized title are collapsed first (those are
+    exact duplicates, reported separately), so each title is compared once.
+    Candidates come from min-hash banding (locality-sensitive hashing): two
+    titles become a candidate when all ``rows`` min-hashes of one band agree,
+    and every candidate is then checked exactly, so no returned pair is below
+    the threshold. A pair found in several bands is kept once.
+
+    Each output row names the two titles, the smallest work id and the number of
+    works for each, and the similarity. The per-title table, used three times,
+    is checkpointed once so the normalisation runs once per title.
+    """
+    workspace(current.sparkSession)
+    titled = (current.select("work_id", normalized_title("title").alias("t"))
+              .where(F.col("t").isNotNull() & (F.col("t") != "") & F.col("work_id").isNotNull()))
+    per_title = (titled.groupBy("t").agg(F.min("work_id").alias("work_id"),
+                                         F.count(F.lit(1)).alias("works"))
+                 .withColumn("g", shingles(F.col("t"), size))
+                 .checkpoint())
+    keyed = per_title.select("t", F.posexplode(minhash_bands(F.col("g"), bands, rows))
+                             .alias("band", "key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+                   & (F.col("a.t") < F.col("b.t")))
+            .select(F.col("a.t").alias("ta"), F.col("b.t").alias("tb")).distinct())
+    pa, pb = per_title.alias("pa"), per_title.alias("pb")
+    scored = (cand.join(pa, F.col("ta") == F.col("pa.t")).join(pb, F.col("tb") == F.col("pb.t"))
+              .select(F.col("pa.work_id").alias("work_a"), F.col("pb.work_id").alias("work_b"),
+                      F.col("ta").alias("title_a"), F.col("tb").alias("title_b"),
+                      F.col("pa.works").alias("works_a"), F.col("pb.works").alias("works_b"),
+                      (F.size(F.array_intersect("pa.g", "pb.g"))
+                       / F.size(F.array_union("pa.g", "pb.g"))).alias("similarity")))
+    return scored.where(F.col("similarity") >= threshold)

@@ -408,3 +408,15 @@ SELECT * FROM (VALUES ('line_no', 'bigint', NULL), ('port_name', 'string', NULL)
   ('state', 'string', NULL), ('port_code', 'int', NULL), ('border', 'string', NULL),
   ('date', 'date', NULL), ('measure', 'string', NULL), ('value', 'int', NULL),
   ('latitude', 'double', NULL), ('longitude', 'double', NULL)) AS t(col_name, data_type, comment)"""
+
+
+def crossings_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next twelve monthly totals of every port and measure series."""
+    from tidylake.operators.forecast import forecast
+    return forecast(ops.monthly_series(cleaned(spark, tables_dir)))
+
+
+def port_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports clustered by the mix and seasonality of their traffic."""
+    from tidylake.operators.clustering import cluster_ports
+    return cluster_ports(cleaned(spark, tables_dir))

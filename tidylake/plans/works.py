@@ -353,3 +353,9 @@ SELECT date_trunc('hour', timezone('UTC', ingest_ts)) AS window_start,
 FROM parsed GROUP BY 1, 2"""
 
 STREAM_FLATTEN_WORKS_SQL = FLATTEN_WORKS_SQL
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of current works with highly similar but not equal titles."""
+    from tidylake.operators.titles import near_duplicate_titles as near
+    return near(current(spark, tables_dir))
