@@ -36,24 +36,27 @@ def shingles(text, size: int = 3):
     return F.array_distinct(grams)
 
 
-def minhash_bands(grams, bands: int, rows: int):
-    """``bands`` band keys, each hashing ``rows`` min-hashes of the set.
-
-    Every gram is hashed once; the ``bands * rows`` hash functions are that hash
-    XOR-ed with different 64-bit constants (each a permutation of the hash
-    values), so the cost is one hash and a few integer operations per gram.
+def signatures(titles: DataFrame, key: str, grams: str, bands: int, rows: int) -> DataFrame:
+    """Min-hash band keys of each set: one row per (``key``, ``band``, ``band_key``).
+
+    The sets are exploded to one row per element, hashed once, and the
+    ``bands * rows`` min-hashes are plain ``min`` aggregates of that hash XOR-ed
+    with different 64-bit constants (each a permutation of the hash values).
+    Aggregates run in generated code and combine on the map side, so a very
+    long title costs rows, not a slow per-element lambda.
     """
-    hashed = F.transform(grams, lambda g: F.xxhash64(g))
     salts = [(0x9E3779B97F4A7C15 * (i + 1)) & 0x7FFFFFFFFFFFFFFF for i in range(bands * rows)]
-
-    def mh(i: int):
-        return F.array_min(F.transform(hashed, lambda h: h.bitwiseXOR(F.lit(salts[i]))))
-    return F.array(*[F.xxhash64(F.lit(b), *[mh(b * rows + r) for r in range(rows)])
-                     for b in range(bands)])
+    hashed = (titles.select(key, F.explode(grams).alias("gram"))
+              .select(key, F.xxhash64("gram").alias("h")))
+    mins = hashed.groupBy(key).agg(*[F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{i}")
+                                     for i, s in enumerate(salts)])
+    band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + r}") for r in range(rows)])
+                          for b in range(bands)])
+    return mins.select(key, F.posexplode(band_keys).alias("band", "band_key"))
 
 
-def near_duplicate_titles(current: DataFrame, threshold: float = 0.8, bands: int = 24,
-                          rows: int = 4, size: int = 3) -> DataFrame:
+def near_duplicate_titles(current: DataFrame, threshold: float = 0.8, bands: int = 20,
+                          rows: int = 6, size: int = 3) -> DataFrame:
     """Pairs of different normalized titles whose character-trigram Jaccard
     similarity is at least ``threshold``.
 
@@ -62,7 +65,11 @@ def near_duplicate_titles(current: DataFrame, threshold: float = 0.8, bands: int
     Candidates come from min-hash banding (locality-sensitive hashing): two
     titles become a candidate when all ``rows`` min-hashes of one band agree,
     and every candidate is then checked exactly, so no returned pair is below
-    the threshold. A pair found in several bands is kept once.
+    the threshold. With 20 bands of 6, a pair at similarity 0.8 is missed with
+    probability below 0.3%, while pairs near 0.4 rarely become candidates. Two
+    sets can only reach the threshold when their sizes are within that ratio, so
+    candidates failing the size test are dropped before the exact check. A pair
+    found in several bands is kept once.
 
     Each output row names the two titles, the smallest work id and the number of
     works for each, and the similarity. The per-title table, used three times,
@@ -75,11 +82,12 @@ def near_duplicate_titles(current: DataFrame, threshold: float = 0.8, bands: int
                                          F.count(F.lit(1)).alias("works"))
                  .withColumn("g", shingles(F.col("t"), size))
                  .checkpoint())
-    keyed = per_title.select("t", F.posexplode(minhash_bands(F.col("g"), bands, rows))
-                             .alias("band", "key"))
+    sizes = per_title.select("t", F.size("g").alias("n"))
+    keyed = signatures(per_title, "t", "g", bands, rows).join(sizes, "t")
     a, b = keyed.alias("a"), keyed.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.t") < F.col("b.t")))
+    cand = (a.join(b, (F.col("a.band") == F.col("b.band"))
+                   & (F.col("a.band_key") == F.col("b.band_key")) & (F.col("a.t") < F.col("b.t"))
+                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * threshold))
             .select(F.col("a.t").alias("ta"), F.col("b.t").alias("tb")).distinct())
     pa, pb = per_title.alias("pa"), per_title.alias("pb")
     scored = (cand.join(pa, F.col("ta") == F.col("pa.t")).join(pb, F.col("tb") == F.col("pb.t"))

@@ -7,6 +7,8 @@ landed very often is reduced on the map side and never gathered into one task.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def works_current(lines: DataFrame) -> DataFrame:
     return summarize(kept, WORKS_CURRENT_SPEC).select(*WORKS_CURRENT_COLUMNS)
 
 
+def current_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The current row of each work restricted to ``columns`` (cleaned columns
+    other than ``work_id``).
+
+    Only the requested fields are carried through the per-work aggregate, so
+    the parse is pruned to them; copies of a line cannot change the latest
+    values, so they need no separate removal here.
+    """
+    spec = replace(WORKS_CURRENT_SPEC, carry=tuple(columns), mins={}, maxs={})
+    return summarize(kept_lines(lines), spec).select("work_id", *columns)
+
+
 def latest_authorships(lines: DataFrame) -> DataFrame:
     """Per work, the cleaned columns and authorships of its latest kept line."""
     kept = kept_lines(lines)

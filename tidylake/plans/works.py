@@ -90,7 +90,8 @@ def works_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_access_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current works per month and open-access status, with shares."""
-    return ops.open_access_by_month(current(spark, tables_dir))
+    return ops.open_access_by_month(ops.current_columns(
+        work_lines(spark, tables_dir), ["publication_date", "open_access_status"]))
 
 
 def top_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,13 +154,14 @@ def approx_distinct_authors_by_month(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_citation_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate citation quantiles of current works per publication month."""
-    return ops.approx_citation_quantiles(current(spark, tables_dir))
+    return ops.approx_citation_quantiles(ops.current_columns(
+        work_lines(spark, tables_dir), ["publication_date", "cited_by_count"]))
 
 
 def title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different works whose titles are equal after light normalisation."""
     from tidylake.operators.titles import title_duplicates as dupes
-    return dupes(current(spark, tables_dir))
+    return dupes(ops.current_columns(work_lines(spark, tables_dir), ["title"]))
 
 
 def works_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,4 +360,4 @@ STREAM_FLATTEN_WORKS_SQL = FLATTEN_WORKS_SQL
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of current works with highly similar but not equal titles."""
     from tidylake.operators.titles import near_duplicate_titles as near
-    return near(current(spark, tables_dir))
+    return near(ops.current_columns(work_lines(spark, tables_dir), ["title"]))
