@@ -128,3 +128,22 @@ def test_flatten_empty_institutions_batch(spark):
     assert [tuple(r) for r in flatten_works(df).select(
         "author_names", "institution_names").collect()] == [("Ann", "")]
     assert flatten_works(df).where(F.col("work_id") == "W1").count() == 1
+
+
+def _top_reference(rows, k):
+    distinct = sorted(set(rows), key=lambda r: (
+        r[1] is None, -(r[1] or 0), r[0] is None, r[0] or "", r[2] is None, r[2] or "",
+        r[3] is None, r[3] or ""))
+    return distinct[:k]
+
+
+def test_top_cited_bound_keeps_exact_result(spark):
+    from tidylake.operators.works import top_cited
+    # Made-up cleaned rows: repeats, ties on the count, NULL counts and names.
+    rows = [(f"T{i % 7}", i % 5 if i % 11 else None, f"A{i % 3}" if i % 4 else None, "I")
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "title string, cited_by_count int, author_names string, "
+                                     "institution_names string")
+    for k in (1, 3, 5, 20):
+        got = [tuple(r) for r in top_cited(df, k).collect()]
+        assert got == _top_reference(rows, k)

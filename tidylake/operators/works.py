@@ -78,9 +78,19 @@ def latest_authorships(lines: DataFrame) -> DataFrame:
 
 
 def top_cited(clean: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most cited rows after removing exact repeats of the four columns."""
+    """The ``k`` most cited rows after removing exact repeats of the four columns.
+
+    If there are at least ``k`` distinct citation counts, at least ``k`` distinct
+    rows have a count of at least the ``k``-th largest of them, so no row below
+    it can reach the top ``k``. That bound is a scalar subquery over one integer
+    column; only rows at or above it are shuffled for the de-duplication.
+    """
     cols = ["title", "cited_by_count", "author_names", "institution_names"]
-    return (clean.select(*cols).distinct()
+    counts = (clean.select("cited_by_count").where(F.col("cited_by_count").isNotNull())
+              .distinct().orderBy(F.desc("cited_by_count")).limit(k))
+    bound = counts.agg(F.when(F.count(F.lit(1)) >= k, F.min("cited_by_count"))).scalar()
+    keep = bound.isNull() | (F.col("cited_by_count") >= bound)
+    return (clean.where(keep).select(*cols).distinct()
             .orderBy(F.desc_nulls_last("cited_by_count"),
                      *[F.asc_nulls_last(c) for c in ("title", "author_names",
                                                       "institution_names")])
@@ -114,14 +124,22 @@ def _lag_days(c_ts: str = "ingest_ts", c_date: str = "publication_date") -> Colu
     return F.datediff(utc_date(c_ts), F.col(c_date))
 
 
+def _rows_and_works(df: DataFrame, keys: list[str], rows: str) -> DataFrame:
+    """Row count and distinct work ids per key, in two grouping levels (by key
+    and work, then by key) rather than a distinct aggregate that duplicates rows."""
+    per_work = df.groupBy(*keys, "work_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_work.groupBy(*keys)
+            .agg(F.sum("_n").alias(rows), F.count("work_id").alias("works")))
+
+
 def landing_lag(lines: DataFrame) -> DataFrame:
     """Kept lines per ingest day and lag bucket (days from publication)."""
     kept = kept_lines(lines).withColumn("lag", _lag_days())
     bucket = (F.when(F.col("lag") < 0, "future").when(F.col("lag") <= 7, "0-7")
               .when(F.col("lag") <= 30, "8-30").otherwise("over_30"))
-    return (kept.groupBy(utc_date("ingest_ts").alias("ingest_date"), bucket.alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("work_id").alias("works")))
+    tagged = kept.select(utc_date("ingest_ts").alias("ingest_date"), bucket.alias("bucket"),
+                         "work_id")
+    return _rows_and_works(tagged, ["ingest_date", "bucket"], "lines")
 
 
 def late_works(lines: DataFrame, days: int = 30) -> DataFrame:
@@ -137,8 +155,7 @@ def late_works(lines: DataFrame, days: int = 30) -> DataFrame:
 
 def daily_counts(clean: DataFrame) -> DataFrame:
     """Cleaned rows and distinct works per publication day."""
-    return (clean.groupBy("publication_date")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("work_id").alias("works")))
+    return _rows_and_works(clean, ["publication_date"], "rows")
 
 
 def open_access_by_month(current: DataFrame) -> DataFrame:
