@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same, duck
+from tests.conftest import data_dir
 from tidylake.plans import crossings as c
 
 CASES = [
@@ -29,13 +32,17 @@ CASES = [
     ("discover_partitions", c.DISCOVER_PARTITIONS_SQL, False),
     ("export_by_date", c.EXPORT_BY_DATE_SQL, False),
     ("export_reports", c.EXPORT_REPORTS_SQL, False),
+    ("raw_crossings_profile", c.RAW_CROSSINGS_PROFILE_SQL, False),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[x[0] for x in CASES])
-def test_report_matches_sql(spark, sf001, name, sql, ordered):
-    con = duck(sf001)
-    assert_same(getattr(c, name)(spark, sf001), con, sql, ordered)
+def test_report_matches_sql(spark, folder, name, sql, ordered):
+    d = data_dir(folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables")
+    assert_same(getattr(c, name)(spark, d), duck(d), sql, ordered)
 
 
 def test_summary_export_keeps_order(spark, sf001):

@@ -420,3 +420,54 @@ def port_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ports clustered by the mix and seasonality of their traffic."""
     from tidylake.operators.clustering import cluster_ports
     return cluster_ports(cleaned(spark, tables_dir))
+
+RAW_CROSSINGS_PROFILE_SQL = r"""
+SELECT 'port_name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE port_name IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE port_name = '') AS BIGINT) AS empties, count(DISTINCT port_name) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'state' AS column_name, count(*) AS rows, count(*) FILTER (WHERE state IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE state = '') AS BIGINT) AS empties, count(DISTINCT state) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'port_code' AS column_name, count(*) AS rows, count(*) FILTER (WHERE port_code IS NULL) AS nulls,
+       CAST(0 AS BIGINT) AS empties, count(DISTINCT port_code) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'border' AS column_name, count(*) AS rows, count(*) FILTER (WHERE border IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE border = '') AS BIGINT) AS empties, count(DISTINCT border) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE date = '') AS BIGINT) AS empties, count(DISTINCT date) AS distinct_values,
+       count(*) FILTER (WHERE date <> '' AND NOT (regexp_full_match(date, '(0[1-9]|1[0-2])/[0-9]{4}') OR regexp_full_match(date, '(January|February|March|April|May|June|July|August|September|October|November|December) [0-9]{4}') OR (regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL))) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'measure' AS column_name, count(*) AS rows, count(*) FILTER (WHERE measure IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE measure = '') AS BIGINT) AS empties, count(DISTINCT measure) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'value' AS column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE value = '') AS BIGINT) AS empties, count(DISTINCT value) AS distinct_values,
+       count(*) FILTER (WHERE value <> '' AND NOT coalesce(regexp_full_match(trim(value), '[+-]?[0-9]+([.][0-9]+)?') AND TRY_CAST(regexp_extract(trim(value), '^[+-]?[0-9]+') AS INTEGER) IS NOT NULL, false)) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'latitude' AS column_name, count(*) AS rows, count(*) FILTER (WHERE latitude IS NULL) AS nulls,
+       CAST(0 AS BIGINT) AS empties, count(DISTINCT latitude) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'longitude' AS column_name, count(*) AS rows, count(*) FILTER (WHERE longitude IS NULL) AS nulls,
+       CAST(0 AS BIGINT) AS empties, count(DISTINCT longitude) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw
+UNION ALL
+SELECT 'point' AS column_name, count(*) AS rows, count(*) FILTER (WHERE point IS NULL) AS nulls,
+       CAST(count(*) FILTER (WHERE point = '') AS BIGINT) AS empties, count(DISTINCT point) AS distinct_values,
+       CAST(NULL AS BIGINT) AS unparsed
+FROM crossings_raw"""
