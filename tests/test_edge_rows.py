@@ -147,3 +147,19 @@ def test_top_cited_bound_keeps_exact_result(spark):
     for k in (1, 3, 5, 20):
         got = [tuple(r) for r in top_cited(df, k).collect()]
         assert got == _top_reference(rows, k)
+
+
+def test_column_operators(spark):
+    from tidylake.operators import columns as ops_c
+    df = spark.createDataFrame([(1, "a", None)], "`Port Name` int, Point string, x string")
+    assert ops_c.select_quoted(df, ["port name"]).columns == ["Port Name"]
+    assert ops_c.drop_if_present(df, "point").columns == ["Port Name", "Point", "x"]
+    assert ops_c.drop_if_present(df, "Point").columns == ["Port Name", "x"]
+    assert ops_c.require_columns(df, ["x"]).count() == 0
+    nested = spark.createDataFrame([((1, None),), (None,)], "s struct<a:int,b:string>")
+    assert [tuple(r) for r in ops_c.extract_fields(nested, {"a": "s.a"}).select("a").collect()] \
+        == [(1,), (None,)]
+    assert ops_c.project_rename(df, {"x": "y", "Point": "p"}).columns == ["y", "p"]
+    enc = spark.createDataFrame([(None, 2)], "a int, b int").select(
+        ops_c.encode_json(F.struct("a", "b")).alias("j")).first().j
+    assert json.loads(enc) == {"a": None, "b": 2}

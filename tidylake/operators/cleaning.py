@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidylake.functions.dates import parse_iso_date, parse_month_or_day
 from tidylake.functions.nested import author_names, institution_names, is_json_object
 from tidylake.functions.numbers import int_part, to_int32
+from tidylake.operators.columns import drop_if_present, drop_unparsed, require_columns
 from tidylake.schemas import CROSSINGS_CLEAN_COLUMNS, WORK_RECORD, WORKS_CLEAN_COLUMNS
 
 
@@ -38,12 +39,10 @@ def clean_crossings(raw: DataFrame) -> DataFrame:
     A count that is not a number becomes NULL and its row stays. The order of the
     checks matters: the required-field check looks at the text before parsing.
     """
-    present = ~_missing(F.col("port_name")) & ~_missing(F.col("date")) & ~_missing(F.col("value"))
-    parsed = (raw.where(present)
-              .withColumn("date", parse_month_or_day("date"))
-              .where(F.col("date").isNotNull())
-              .withColumn("value", int_part("value")))
-    return parsed.select(*CROSSINGS_CLEAN_COLUMNS)
+    present = require_columns(raw, ["port_name", "date", "value"], empty_is_missing=True)
+    dated = drop_unparsed(present, "date", parse_month_or_day)
+    counted = dated.withColumn("value", int_part("value"))
+    return drop_if_present(counted, "point").select(*CROSSINGS_CLEAN_COLUMNS)
 
 
 def crossings_quarantine(raw: DataFrame) -> DataFrame:

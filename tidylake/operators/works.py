@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidylake.functions.dates import month_start, utc_date
 from tidylake.operators.cleaning import flatten_records, parse_work_lines
+from tidylake.operators.columns import filter_trailing_days
 from tidylake.operators.current import CurrentSpec, summarize
 from tidylake.schemas import WORKS_CLEAN_COLUMNS
 
@@ -275,8 +276,7 @@ def primary_author(kept: DataFrame) -> DataFrame:
 
 def trailing_window(clean: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Works published from ``as_of`` minus ``days`` through ``as_of``."""
-    end = F.to_date(F.lit(as_of))
-    return clean.where(F.col("publication_date").between(F.date_sub(end, days), end))
+    return filter_trailing_days(clean, "publication_date", as_of, days)
 
 
 def approx_authors_by_month(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
