@@ -145,8 +145,9 @@ def test_top_cited_bound_keeps_exact_result(spark):
     df = spark.createDataFrame(rows, "title string, cited_by_count int, author_names string, "
                                      "institution_names string")
     for k in (1, 3, 5, 20):
-        got = [tuple(r) for r in top_cited(df, k).collect()]
-        assert got == _top_reference(rows, k)
+        for bound in (True, False):
+            got = [tuple(r) for r in top_cited(df, k, bound).collect()]
+            assert got == _top_reference(rows, k)
 
 
 def test_column_operators(spark):

@@ -78,20 +78,25 @@ def latest_authorships(lines: DataFrame) -> DataFrame:
     return kept.groupBy("work_id").agg(latest.alias("l")).select("work_id", "l.*")
 
 
-def top_cited(clean: DataFrame, k: int = 20) -> DataFrame:
+def top_cited(clean: DataFrame, k: int = 20, bound: bool = True) -> DataFrame:
     """The ``k`` most cited rows after removing exact repeats of the four columns.
 
-    If there are at least ``k`` distinct citation counts, at least ``k`` distinct
-    rows have a count of at least the ``k``-th largest of them, so no row below
-    it can reach the top ``k``. That bound is a scalar subquery over one integer
-    column; only rows at or above it are shuffled for the de-duplication.
+    With ``bound`` (for a stored table, where reading one more column is cheap):
+    if there are at least ``k`` distinct citation counts, at least ``k``
+    distinct rows have a count of at least the ``k``-th largest of them, so no
+    row below it can reach the top ``k``. That bound is a scalar subquery over
+    one integer column, and only rows at or above it are shuffled for the
+    de-duplication. Without it (for a plan that parses raw text, where a second
+    pass costs more than the shuffle saves) all rows are de-duplicated, with
+    repeats already collapsed on the map side.
     """
     cols = ["title", "cited_by_count", "author_names", "institution_names"]
-    counts = (clean.select("cited_by_count").where(F.col("cited_by_count").isNotNull())
-              .distinct().orderBy(F.desc("cited_by_count")).limit(k))
-    bound = counts.agg(F.when(F.count(F.lit(1)) >= k, F.min("cited_by_count"))).scalar()
-    keep = bound.isNull() | (F.col("cited_by_count") >= bound)
-    return (clean.where(keep).select(*cols).distinct()
+    if bound:
+        counts = (clean.select("cited_by_count").where(F.col("cited_by_count").isNotNull())
+                  .distinct().orderBy(F.desc("cited_by_count")).limit(k))
+        least = counts.agg(F.when(F.count(F.lit(1)) >= k, F.min("cited_by_count"))).scalar()
+        clean = clean.where(least.isNull() | (F.col("cited_by_count") >= least))
+    return (clean.select(*cols).distinct()
             .orderBy(F.desc_nulls_last("cited_by_count"),
                      *[F.asc_nulls_last(c) for c in ("title", "author_names",
                                                       "institution_names")])

@@ -37,7 +37,7 @@ def flatten_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_cited_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most cited rows after removing exact repeats."""
-    return ops.top_cited(cleaned(spark, tables_dir))
+    return ops.top_cited(cleaned(spark, tables_dir), bound=False)
 
 
 def merge_works_current(spark: SparkSession, tables_dir: str) -> DataFrame:
