@@ -12,13 +12,17 @@ from tidylake.session import workspace
 def title_duplicates(current: DataFrame) -> DataFrame:
     """Works sharing a normalized title with at least one other work id.
 
-    Group sizes come from an aggregate on the normalized title joined back, so a
-    title shared by very many works is counted on the map side, not gathered.
+    The normalized titles are checkpointed once (the normalisation runs in
+    Python, once per work); group sizes then come from an aggregate on the
+    normalized title joined back, so a title shared by very many works is
+    counted on the map side, not gathered into one task.
     """
+    workspace(current.sparkSession)
     titled = (current.select("work_id", normalized_title("title").alias("normalized_title"))
               .where(F.col("normalized_title").isNotNull() & (F.col("normalized_title") != "")
                      & F.col("work_id").isNotNull())
-              .select("normalized_title", "work_id").distinct())
+              .select("normalized_title", "work_id").distinct()
+              .checkpoint())
     sizes = (titled.groupBy("normalized_title")
              .agg(F.count(F.lit(1)).alias("group_size"))
              .where(F.col("group_size") >= 2))
@@ -26,8 +30,6 @@ def title_duplicates(current: DataFrame) -> DataFrame:
         "normalized_title", "work_id", "group_size")
 
 
-
-
 def shingles(text, size: int = 3):
     """Distinct character ``size``-grams of a text (the whole text if shorter)."""
     n = F.length(text)

@@ -219,16 +219,22 @@ def top_authors(latest: DataFrame, k: int = 20) -> DataFrame:
 
 
 def institution_countries(latest: DataFrame) -> DataFrame:
-    """Distinct works and institutions per institution country code."""
-    inst = (_institutions(latest)
-            .select("work_id", F.col("i.country_code").alias("country_code"),
-                    F.col("i.display_name").alias("name")))
-    works = inst.groupBy("country_code").agg(F.count_distinct("work_id").alias("works"))
-    names = (inst.where(F.col("name").isNotNull()).groupBy("country_code")
-             .agg(F.count_distinct("name").alias("institutions")))
-    return (works.join(names, works["country_code"].eqNullSafe(names["country_code"]), "left")
-            .select(works["country_code"], "works",
-                    F.coalesce("institutions", F.lit(0)).alias("institutions")))
+    """Distinct works and institutions per institution country code.
+
+    Both distinct counts come from one pass: each institution row yields a
+    (country, "work", work id) and a (country, "name", name) entry, the entries
+    are de-duplicated, and each kind is counted per country.
+    """
+    inst = _institutions(latest)
+    entries = F.explode(F.array(
+        F.struct(F.lit("work").alias("kind"), F.col("work_id").alias("v")),
+        F.struct(F.lit("name").alias("kind"), F.col("i.display_name").alias("v"))))
+    tagged = (inst.select(F.col("i.country_code").alias("country_code"), entries.alias("e"))
+              .select("country_code", "e.kind", "e.v").where(F.col("v").isNotNull())
+              .distinct())
+    return (tagged.groupBy("country_code")
+            .agg(F.count_if(F.col("kind") == "work").alias("works"),
+                 F.count_if(F.col("kind") == "name").alias("institutions")))
 
 
 def author_sets(latest: DataFrame) -> DataFrame:
@@ -285,15 +291,19 @@ def trailing_window(clean: DataFrame, as_of: str, days: int = 30) -> DataFrame:
 
 
 def approx_authors_by_month(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Kept lines per publication month and an estimate of distinct author ids."""
-    month = month_start("publication_date").alias("month")
-    lines = kept.groupBy(month).agg(F.count(F.lit(1)).alias("lines"))
-    ids = (kept.select(month, F.explode(F.transform(
-                F.col("authorships"), lambda a: a.getField("author").getField("id"))).alias("id"))
-           .groupBy("month").agg(F.approx_count_distinct("id", rsd).alias("approx_authors")))
-    return (lines.join(ids, "month", "left")
-            .select("month", "lines",
-                    F.coalesce("approx_authors", F.lit(0)).cast("bigint").alias("approx_authors")))
+    """Kept lines per publication month and an estimate of distinct author ids.
+
+    One pass: each line explodes into its author ids (a line without authors
+    still gives one row), the first row of a line counts the line, and the ids
+    feed a HyperLogLog++ sketch.
+    """
+    ids = F.transform(F.col("authorships"), lambda a: a.getField("author").getField("id"))
+    rows = kept.select(month_start("publication_date").alias("month"),
+                       F.posexplode_outer(ids).alias("pos", "id"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return (rows.groupBy("month")
+            .agg(F.count_if(first).alias("lines"),
+                 F.approx_count_distinct("id", rsd).alias("approx_authors")))
 
 
 def approx_citation_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
