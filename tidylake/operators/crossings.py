@@ -195,39 +195,39 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, empty strings, distinct values and values the
     cleaning cannot parse.
 
-    Counts come from one aggregation pass; distinct values from one unpivot, so
-    each column's distinct values are reduced on the map side before the shuffle.
+    One scan: every row is unpivoted into (column, value as text, flags), the
+    entries are counted per distinct value (combined on the map side), and the
+    per-value counts are summed per column. Values compare exactly: numbers by
+    their text form.
     """
     cols = [c for c in raw.columns if c != "line_no"]
     text = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"}
 
-    def nonempty(c):
-        return F.col(c).isNotNull() & (F.col(c) != "")
-
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        aggs.append((F.count_if(F.col(c) == "") if c in text else F.lit(0)).cast("bigint")
-                    .alias(f"{c}__empties"))
-    aggs.append(F.count_if(nonempty("date") & parse_month_or_day("date").isNull())
-                .alias("date__unparsed"))
-    aggs.append(F.count_if(nonempty("value") & int_part("value").isNull())
-                .alias("value__unparsed"))
-    counts = raw.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
+    def unparsed(c: str) -> Column:
+        nonempty = F.col(c).isNotNull() & (F.col(c) != "")
+        if c == "date":
+            return nonempty & parse_month_or_day("date").isNull()
+        if c == "value":
+            return nonempty & int_part("value").isNull()
+        return F.lit(False)
+
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"),
+                 ((F.col(c) == "") if c in text else F.lit(False)).alias("empty"),
+                 unparsed(c).alias("bad"))
         for c in cols]))
-    distinct = (raw.select(stacked.alias("p")).select("p.*")
-                .where(F.col("v").isNotNull())
-                .distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    per_col = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("rows"),
-                 F.col(f"{c}__nulls").alias("nulls"), F.col(f"{c}__empties").alias("empties"),
-                 (F.col(f"{c}__unparsed") if c in ("date", "value")
-                  else F.lit(None).cast("bigint")).alias("unparsed"))
-        for c in cols])).alias("p")).select("p.*")
-    return (per_col.join(distinct, "column_name", "left")
-            .select("column_name", "rows", "nulls", "empties",
-                    F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-                    "unparsed"))
+    per_value = (raw.select(entries.alias("e")).select("e.*")
+                 .groupBy("column_name", "v")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("empty").alias("empty"),
+                      F.max("bad").alias("bad")))
+    checked = F.lit(None).cast("bigint")
+    out = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("empty"), F.col("n"))), F.lit(0)).alias("empties"),
+        F.count("v").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("bad"), F.col("n"))), F.lit(0)).alias("bad"))
+    return out.select(
+        "column_name", "rows", "nulls", "empties", "distinct_values",
+        F.when(F.col("column_name").isin("date", "value"), F.col("bad")).otherwise(checked)
+        .alias("unparsed"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidylake.operators.crossings import SERIES_KEYS
+from tidylake.session import workspace
 
 HORIZON = 12
 
@@ -37,7 +38,10 @@ def forecast(series: DataFrame, horizon: int = HORIZON, min_ratio: float = 0.5,
              max_ratio: float = 2.0) -> DataFrame:
     """Forecast rows: the series keys, ``month``, ``forecast`` (bigint),
     ``seasonal_base`` and ``trend`` (the factors used) and ``history_months``."""
-    valued = series.where(F.col("total").isNotNull()).withColumn("i", _idx())
+    workspace(series.sparkSession)
+    # The series feeds four branches; checkpointing it once keeps the raw input
+    # from being read and aggregated again for each of them.
+    valued = series.where(F.col("total").isNotNull()).withColumn("i", _idx()).checkpoint()
     last = valued.groupBy(*SERIES_KEYS).agg(F.max("i").alias("last_i"),
                                             F.count(F.lit(1)).alias("history_months"))
     v, lst = valued.alias("v"), last.alias("l")
