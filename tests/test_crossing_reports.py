@@ -1,4 +1,4 @@
-"""Crossing reports against their reference SQL, over the sf0.01 tables."""
+"""Crossing reports against their result SQL, over the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -130,7 +130,7 @@ def test_flatten_empty_institutions_batch(spark):
     assert flatten_works(df).where(F.col("work_id") == "W1").count() == 1
 
 
-def _top_reference(rows, k):
+def _top_brute_force(rows, k):
     distinct = sorted(set(rows), key=lambda r: (
         r[1] is None, -(r[1] or 0), r[0] is None, r[0] or "", r[2] is None, r[2] or "",
         r[3] is None, r[3] or ""))
@@ -147,7 +147,7 @@ def test_top_cited_bound_keeps_exact_result(spark):
     for k in (1, 3, 5, 20):
         for bound in (True, False):
             got = [tuple(r) for r in top_cited(df, k, bound).collect()]
-            assert got == _top_reference(rows, k)
+            assert got == _top_brute_force(rows, k)
 
 
 def test_column_operators(spark):

@@ -35,7 +35,7 @@ def test_matches_sql(spark, folder, fn, sql):
     assert_same(fn(spark, d), duck(d), sql)
 
 
-def walk_reference(pages: list[dict], limit: int = 200) -> tuple[bool, list[tuple]]:
+def walk_brute_force(pages: list[dict], limit: int = 200) -> tuple[bool, list[tuple]]:
     """Replay one poll page by page, as the live poller does: returns whether
     the poll failed and its (position, record id) list."""
     held = []
@@ -65,7 +65,7 @@ def _check_walk(spark, pages_df, limit=200):
         polls.setdefault(r["poll_id"], {})[r["page_no"]] = r
     want_landed, want_summary = set(), set()
     for pid, pages in polls.items():
-        failed, recs = walk_reference(list(pages.values()), limit)
+        failed, recs = walk_brute_force(list(pages.values()), limit)
         if not failed:
             want_summary.add((pid, len(recs)))
             want_landed |= {(pid, pos, wid) for pos, wid in recs}
@@ -76,7 +76,7 @@ def _check_walk(spark, pages_df, limit=200):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_walk_matches_reference_on_tables(spark, folder):
+def test_walk_matches_brute_force_on_tables(spark, folder):
     d = _folder(folder)
     _check_walk(spark, spark.read.parquet(f"{d}/api_pages.parquet"))
 

@@ -91,7 +91,7 @@ def run_audit_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_audit_daily_of(run_audit_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the run-log summaries, over view ``run_audit``.
+# Result SQL (DuckDB) for the run-log summaries, over view ``run_audit``.
 NORMALIZED_AUDIT_SQL = r"""
 d AS (SELECT DISTINCT * FROM run_audit),
 n AS (

@@ -249,7 +249,7 @@ def show_create_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating what each crossing report returns, over the raw
+# Result SQL (DuckDB) stating what each crossing report returns, over the raw
 # table registered as view ``crossings_raw``. Tests compare the reports with it.
 CLEANED_CROSSINGS_SQL = r"""
 cleaned AS (

@@ -171,7 +171,7 @@ def works_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.write_works_quarantine(spark, work_lines(spark, tables_dir), lake)
 
 
-# Reference SQL (DuckDB) stating what each works report returns, over the landed
+# Result SQL (DuckDB) stating what each works report returns, over the landed
 # lines registered as view ``work_lines``. Tests compare the reports with it.
 PARSED_WORKS_SQL = r"""
 objects AS (
