@@ -95,3 +95,15 @@ def test_refresh_twice_equals_once(spark, sf001):
     assert sorted(tuple(r) for r in spark.read.parquet(lake.works_clean).collect()) == works_once
     assert spark.read.parquet(lake.crossings_clean).count() == crossings_once
     assert read_audit(spark, lake.audit).count() == 4
+
+
+def test_landing_twice_keeps_one_copy(spark, sf001):
+    from tidylake.plans.landing import land_polls
+    from tidylake.sources.files import read_text_tree
+    lake = new_lake(spark)
+    pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
+    landed = land_polls(spark, pages, lake.landing).count()
+    land_polls(spark, pages, lake.landing)
+    lines = read_text_tree(spark, lake.landing)
+    assert lines.count() == landed
+    assert lines.where(~F.col("line").startswith('{"ingest_ts": "')).count() == 0
