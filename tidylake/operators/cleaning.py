@@ -14,7 +14,7 @@ from tidylake.functions.dates import parse_iso_date, parse_month_or_day
 from tidylake.functions.nested import author_names, institution_names, is_json_object
 from tidylake.functions.numbers import int_part, to_int32
 from tidylake.operators.columns import drop_if_present, drop_unparsed, require_columns
-from tidylake.schemas import CROSSINGS_CLEAN_COLUMNS, WORK_RECORD, WORKS_CLEAN_COLUMNS
+from tidylake.schemas import CROSSINGS_CLEAN_COLUMNS, WORK_RECORD
 
 
 def _missing(c: Column) -> Column:

@@ -65,11 +65,6 @@ def fold(current: DataFrame, summary: DataFrame, spec: CurrentSpec) -> DataFrame
             .select(*spec.keys, "_latest.*", spec.count_col, *spec.mins, *spec.maxs))
 
 
-def present(current: DataFrame, spec: CurrentSpec, columns: list[str]) -> DataFrame:
-    """The user-facing columns of a current table, without the ordering struct."""
-    return current.select(*columns)
-
-
 def _committed_versions(spark: SparkSession, state_dir: str) -> list[str]:
     return [d for d in fs.list_dirs(spark, state_dir)
             if d.startswith("v") and fs.exists(spark, f"{state_dir}/{d}/_COMMITTED")]

@@ -16,9 +16,9 @@ from tidylake.operators.cleaning import clean_crossings as clean_rows
 from tidylake.operators.current import CurrentSpec, merge_batch
 from tidylake.operators.variants import port_name_variants as name_variants
 from tidylake.plans import jobs
-from tidylake.plans.catalog import (describe_table as describe, discover_partitions as
-                                    discover, register_table, show_create_table as
-                                    show_create, table_location)
+from tidylake.plans.catalog import describe_table as describe
+from tidylake.plans.catalog import discover_partitions as discover
+from tidylake.plans.catalog import show_create_table as show_create
 from tidylake.plans.exports import export_by_date as export_dated, export_csv, read_export
 from tidylake.plans.lake import CROSSINGS_TABLE, DATABASE, Lake, new_lake
 from tidylake.session import table_path
