@@ -37,6 +37,9 @@ def build_session(master: str | None = None, app_name: str = "tidylake",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpoints of iterative jobs are removed once nothing refers to them,
+        # so the shared checkpoint folder does not grow run after run.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
