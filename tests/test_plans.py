@@ -46,3 +46,17 @@ def test_year_filter_prunes_partitions(spark, sf001):
 def test_coauthor_pairs_have_no_self_join(spark, sf001):
     p = plan(w.coauthor_pairs(spark, sf001))
     assert "Join" not in p
+
+
+def test_per_key_reports_combine_before_the_shuffle(spark, sf001):
+    # A key holding a large share of the rows must be reduced on the map side.
+    cases = {
+        "merge": (w.current(spark, sf001), "partial_max_by"),
+        "growth": (w.citation_growth(spark, sf001), "partial_min_by"),
+        "late": (w.late_works(spark, sf001), "partial_min_by"),
+        "ports": (c.busiest_ports(spark, sf001), "partial_sum"),
+        "peaks": (c.port_peak_month(spark, sf001), "partial_max_by"),
+        "pairs": (w.coauthor_pairs(spark, sf001), "partial_count"),
+    }
+    for name, (df, marker) in cases.items():
+        assert marker in plan(df), name
