@@ -49,3 +49,12 @@ def test_summary_export_keeps_order(spark, sf001):
     con = duck(sf001)
     assert_same(c.crossings_summary_export(spark, sf001), con, c.CROSSINGS_SUMMARY_SQL,
                 ordered=True)
+
+
+def test_reports_share_one_grand_total(spark, sf001):
+    def total(df, col):
+        return sum(r[col] or 0 for r in df.collect())
+    a = total(c.yearly_crossings(spark, sf001), "total_crossings")
+    b = total(c.yearly_by_border(spark, sf001), "total_crossings")
+    d = total(c.crossings_summary(spark, sf001), "total_crossings")
+    assert a == b == d > 0
