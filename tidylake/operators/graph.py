@@ -30,10 +30,14 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     workspace(spark)  # makes sure a reliable checkpoint folder is set
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.distinct().checkpoint()
+    # Edges are hashed by source once and labels by vertex id every round, both
+    # into the same number of partitions; checkpoints keep that partitioning, so
+    # the per-round join of edges with labels moves neither side.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = e.distinct().repartition(n, "src").checkpoint()
     ids = (vertices.select("id").unionByName(e.select(F.col("src").alias("id")))
            .distinct())
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
+    labels = ids.select("id", F.col("id").alias("label")).repartition(n, "id").checkpoint()
     for _ in range(max_rounds):
         lowest = (e.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nb")))
@@ -44,7 +48,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         jumped = (stepped.join(parent, stepped["label"] == parent["pid"], "left")
                   .select("id", "old",
                           F.least("label", F.coalesce("plabel", "label")).alias("label"))
-                  .checkpoint())
+                  .repartition(n, "id").checkpoint())
         labels = jumped.select("id", "label")
         if jumped.where(F.col("label") < F.col("old")).isEmpty():
             break
