@@ -172,3 +172,26 @@ def test_works_current_split_and_remerge(spark, sf001):
     for part in (kept.where(~late), kept.where(late), kept.where(late)):
         merged = w.merge_current_works(spark, state, part)
     assert {tuple(r) for r in merged.collect()} == whole
+
+
+def test_failed_merge_leaves_no_trace(spark, sf001, monkeypatch):
+    from tidylake import fs
+    from tidylake.operators import current as cur
+    from tidylake.plans.lake import new_lake
+    whole = {tuple(r) for r in c.crossings_current_counts(spark, sf001).collect()}
+    state = new_lake(spark).state("current")
+    clean = c.cleaned(spark, sf001)
+    first, second = clean.randomSplit([0.5, 0.5], seed=3)
+    c.merge_current_counts(spark, state, first)
+    original = fs.write_marker
+
+    def boom(*args, **kwargs):
+        raise RuntimeError("made-up failure before the commit marker")
+    monkeypatch.setattr(cur.fs, "write_marker", boom)
+    try:
+        c.merge_current_counts(spark, state, second)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(cur.fs, "write_marker", original)
+    merged = c.merge_current_counts(spark, state, second)
+    assert {tuple(r) for r in merged.collect()} == whole

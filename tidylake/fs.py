@@ -94,3 +94,19 @@ def relative_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
         if not any(part.startswith(("_", ".")) for part in rel.split("/")):
             out.append((rel, int(st.getLen())))
     return out
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs_, p = _fs(spark, path)
+    stream = fs_.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
