@@ -1,8 +1,9 @@
 """Date and time parsing.
 
-Parsing uses ``try_to_date`` so a value that does not match gives NULL instead of
-failing the job under ANSI mode. The patterns are strict: ``3/2019``, ``Mar 2019``,
-padded text and impossible days such as ``2019-02-30`` do not parse.
+A value that does not match gives NULL instead of failing the job under ANSI
+mode. The accepted forms are strict: ``3/2019``, ``Mar 2019``, padded text,
+date-times and impossible days such as ``2019-02-30`` do not parse, while
+``May 2019`` does.
 """
 
 from __future__ import annotations
