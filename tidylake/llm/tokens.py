@@ -10,24 +10,32 @@ from __future__ import annotations
 
 import json
 import os
+import string
+import sys
+from array import array
 from functools import cache
 
-import numpy as np
-
 #: Words that one worker remembers; the memory of them starts anew beyond it.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 #: Byte-level BPE writes bytes as characters; those without a printable one of their own get one from 256 on.
 _BYTE_CHARS = {b: chr(256 + i) for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
+#: Runs of these after a word are a piece of their own; an apostrophe may belong to the word.
+_SYMBOLS = string.punctuation.replace("'", "")
+
+
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 class WordIds(dict):
@@ -38,20 +46,21 @@ class WordIds(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
+        if not word.isalpha():
+            stem = word.rstrip(_SYMBOLS)
+            if stem != word and stem.isalpha():
+                return self[stem] + self[word[len(stem):]]
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        # Plain Latin letters are one piece: neither normalisation nor splitting changes them.
+        elif word.isascii():
+            ids = _packed([t.id for t in self.model.tokenize(word.lower())])
+        elif max(word) < "ɐ" and (lower := word.lower()).isalpha():
+            ids = _packed([t.id for t in self.model.tokenize(lower.encode().decode("latin-1").translate(_BYTE_CHARS))])
+        else:
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self[""] = b""
-        stem = word[:-1]
-        if word[-1] in ",." and stem.isalpha():
-            ids = self[stem] + self[word[-1]]
-        else:
-            lower = word.lower()
-            # Plain Latin letters are one piece: neither normalisation nor splitting changes them.
-            if lower.isalpha() and max(lower) < "ɐ" and len(lower) == len(word):
-                chars = lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_CHARS)
-                ids = _packed([t.id for t in self.model.tokenize(chars)])
-            else:
-                ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
