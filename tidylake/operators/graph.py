@@ -1,14 +1,11 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every vertex starts with its own id
-as label; each round takes the smallest label among itself and its neighbours,
-then replaces each label by the label of the vertex it names, which halves path
-lengths so the number of rounds grows with the logarithm of the component
-diameter rather than the diameter itself. Labels only decrease and always name
-a vertex of the same component, so the final label is the component's smallest
-id. Every round is checkpointed to the session's reliable checkpoint folder,
-which cuts the lineage and lets a lost executor's work be recomputed from the
-last round instead of from the start.
+Edges are rewired in two steps until every component is a star around its smallest
+vertex. The first step links each vertex's larger neighbours to its smallest
+neighbour, the second its smaller ones. A path of n vertices takes about log n
+rounds. Both steps are a map-side-combined minimum per vertex joined back to the
+edges, so adaptive execution can split a vertex with very many edges. Every round is
+checkpointed to the session's reliable checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,40 +16,45 @@ from pyspark.sql import functions as F
 from tidylake.session import workspace
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def _rewired(edges: DataFrame) -> DataFrame:
+    """One round over edges (``hi`` > ``lo``)."""
+    both = edges.select(F.col("hi").alias("at"), F.col("lo").alias("to")).unionByName(
+        edges.select(F.col("lo").alias("at"), F.col("hi").alias("to")))
+    least = both.groupBy("at").agg(F.min("to").alias("least")).select("at", F.least("at", "least").alias("least"))
+    large = (both.where(F.col("to") > F.col("at")).join(least, "at")
+             .select(F.col("to").alias("hi"), F.col("least").alias("lo")).distinct())
+    least = large.groupBy("hi").agg(F.min("lo").alias("least"))
+    small = large.join(least, "hi").where(F.col("lo") != F.col("least")).select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return small.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def component_links(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) of every vertex of ``edges``
+    (``src``, ``dst``) that is not the smallest of its component."""
+    workspace(spark)  # makes sure a reliable checkpoint folder is set
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct().checkpoint())
+    before, now = None, _state(links)
+    while now != before:
+        links = _rewired(links).checkpoint()
+        before, now = now, _state(links)
+    return links.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+
+
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every vertex: ``id``, ``component`` (smallest id reachable)
     and ``size`` (vertices in the component).
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst``. Edge end
     points missing from ``vertices`` are added.
     """
-    workspace(spark)  # makes sure a reliable checkpoint folder is set
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    # Edges are hashed by source once and labels by vertex id every round, both
-    # into the same number of partitions; checkpoints keep that partitioning, so
-    # the per-round join of edges with labels moves neither side.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = e.distinct().repartition(n, "src").checkpoint()
-    ids = (vertices.select("id").unionByName(e.select(F.col("src").alias("id")))
-           .distinct())
-    labels = ids.select("id", F.col("id").alias("label")).repartition(n, "id").checkpoint()
-    for _ in range(max_rounds):
-        lowest = (e.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nb")))
-        stepped = (labels.join(lowest, "id", "left")
-                   .select("id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nb", "label")).alias("label")))
-        parent = stepped.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["pid"], "left")
-                  .select("id", "old",
-                          F.least("label", F.coalesce("plabel", "label")).alias("label"))
-                  .repartition(n, "id").checkpoint())
-        labels = jumped.select("id", "label")
-        if jumped.where(F.col("label") < F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+    links = component_links(spark, edges)
+    ids = (vertices.select("id").unionByName(edges.select(F.col("src").alias("id")))
+           .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
+    found = ids.join(links, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select("id", "component", "size")
