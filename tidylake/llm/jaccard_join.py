@@ -6,14 +6,16 @@ are similar enough differ in few. So when the sketch is cut into more parts than
 similar documents share whole parts (pigeonhole): within each band of set sizes,
 documents are joined on equal parts, and the pairs found are verified on their shingles.
 
-A part is kept as the XOR of its odd bits' hashes. Empty parts say nothing; the band
-has spare parts for them, and a document with more empty parts than that is also joined
-on the smallest hashes of its shingles, of which similar sets must share one. So are
+A part is kept as the XOR of its odd bits' hashes. Empty parts say nothing, and parts
+that lie in a common passage are shared by very many documents; a band has spare parts,
+so that both may be left out. A document with more empty parts than that is also joined
+on the smallest hashes of its shingles, of which similar sets must share some. So are
 very small sets.
 
 A group of similar documents is never expanded into all its pairs: each part links its
 documents to one of them, and other pairs are only compared where these links, once
-verified, leave the part's documents in different components.
+verified, leave the part's documents in different components and their sketches are
+close enough.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from tidylake.operators.graph import component_links
 WORDS = 5
 PERCENT = 80  # links need 100 * common shingles >= 80 * shingles of both
 _SMALL = 40  # smaller sets are joined on their shingles
+_PREFIX_SPARE = 3  # shingles that may be left out there
+_SKETCH = 16  # numbers of 64 bits in a sketch that is compared bit by bit
+_BITS = [f"bits_{i}" for i in range(_SKETCH)]
 _BAND = 1.5  # largest size of a band by its smallest
 
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -95,7 +100,7 @@ def _bands(percent: int) -> tuple[list[int], list[tuple[int, int]]]:
         for _ in range(5):
             n = most + 1 + spare
             empty = n * np.exp(-low * percent / 100 / n)
-            spare = int(empty + empty ** 0.5)
+            spare = int(empty + empty ** 0.5) + 2 + most // 6
         parts.append((most + 1 + spare, spare))
         lows.append(high + 1)
     return lows, parts
@@ -107,15 +112,17 @@ def _edges(parts: int) -> np.ndarray:
     return (np.arange(parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
 
 
-def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of which two sets with a similarity of ``percent`` hundredths or more share one."""
+def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[np.ndarray, int, int]]:
+    """Groups of keys: (keys, group, spare). Of two sets with a similarity of ``percent``
+    hundredths or more, one group's keys share more than ``spare`` of either set, so
+    that many keys of a set may be left out where both leave out by the same order."""
     n = len(shingles)
-    if not n:
-        return shingles
+    least = -(-percent * n // 100)
+    if least <= _PREFIX_SPARE:
+        return []  # so small that similar means equal
     lows, bands = _bands(percent)
-    prefix = shingles[:n - -(-percent * n // 100) + 1]
     own = int(np.searchsorted(lows, n, side="right")) - 1
-    keys = [prefix] if n < _SMALL else []
+    by_shingle, groups = n < _SMALL, []
     for band in (own, own + 1):
         if band < 0 or band > own and 100 * n < percent * lows[band]:
             continue  # no similar set is in the next band
@@ -123,10 +130,12 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         at = np.searchsorted(shingles, _edges(parts))
         filled = np.flatnonzero(np.diff(at, append=n))
         odd = np.bitwise_xor.reduceat(_mix(shingles), at[filled])
-        keys.append(_mix(odd + _U(band << 48) + filled.astype(np.uint64) * _U(_BASE)))
-        if parts - len(filled) > spare and n >= _SMALL:
-            keys.append(prefix)
-    return np.unique(np.concatenate(keys))
+        spare -= parts - len(filled)
+        by_shingle |= spare < 0
+        groups.append((_mix(odd + _U(band << 48) + filled.astype(np.uint64) * _U(_BASE)), band + 1, max(0, spare)))
+    if by_shingle:
+        groups.append((shingles[:n - least + 1 + _PREFIX_SPARE], 0, _PREFIX_SPARE))
+    return groups
 
 
 def _sizes(batches: Iterator, words: int) -> Iterator:
@@ -144,17 +153,29 @@ def _keys(batches: Iterator, words: int, percent: int) -> Iterator:
     import pyarrow as pa
 
     for batch in small_batches(batches, 200):
-        keys = [part_keys(s, percent) for s in shingle_sets(utf8(batch["text"]), words)]
-        ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(k) for k in keys])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids)], ["key", "doc_id"])
+        out = [(i, *group) for i, s in enumerate(shingle_sets(utf8(batch["text"]), words)) for group in part_keys(s, percent)]
+        if out:
+            doc, keys, group, spare = zip(*out)
+            sizes = [len(k) for k in keys]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys).view(np.int64)), batch["doc_id"].take(pa.array(np.repeat(doc, sizes))),
+                 pa.array(np.repeat(group, sizes).astype(np.int16)), pa.array(np.repeat(spare, sizes).astype(np.int32))], ["key", "doc_id", "part_group", "spare"])
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that are set where an odd number of shingles falls, as 64-bit numbers."""
+    odd = np.bincount((shingles % _U(64 * _SKETCH)).astype(np.int64), minlength=64 * _SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sets(batches: Iterator, words: int) -> Iterator:
     import pyarrow as pa
 
     for batch in small_batches(batches, 200):
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(utf8(batch["text"]), words)], pa.binary())],
-                                         ["doc_id", "shingles"])
+        sets = shingle_sets(utf8(batch["text"]), words)
+        bits = np.stack([parity_sketch(s) for s in sets], axis=1)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                                          *map(pa.array, bits)], ["doc_id", "shingles", "n", *_BITS])
 
 
 def _verified(batches: Iterator, percent: int) -> Iterator:
@@ -197,12 +218,17 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     apart = stored(copies.select(F.col("src").alias("doc_id")).distinct().join(several, "doc_id", "left_anti"), "jaccard-join/apart")
     firsts = join_narrow(docs.where("doc_id is not null"), apart, "doc_id", "left_anti")
 
+    # Keys that very many documents share come from common passages. Each document leaves
+    # out its most frequent ones, as many as its group can spare.
     by_key = Window.partitionBy("key")
-    keyed = firsts.mapInArrow(lambda b: _keys(b, words, percent), "key long, doc_id long")
-    shared = stored(keyed.withColumns({"low": F.min("doc_id").over(by_key), "high": F.max("doc_id").over(by_key)}).where("low < high"),
+    by_count = Window.partitionBy("doc_id", "part_group").orderBy(F.desc("n"), "key")
+    keyed = firsts.mapInArrow(lambda b: _keys(b, words, percent), "key long, doc_id long, part_group short, spare int")
+    rare = (keyed.withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1")
+            .withColumn("place", F.row_number().over(by_count)).where("place > spare").select("key", "doc_id"))
+    shared = stored(rare.withColumns({"low": F.min("doc_id").over(by_key), "high": F.max("doc_id").over(by_key)}).where("low < high"),
                     "jaccard-join/shared")
     wanted = stored(shared.select("doc_id").distinct(), "jaccard-join/wanted")
-    sets = stored(join_narrow(firsts, wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, words), "doc_id long, shingles binary"),
+    sets = stored(join_narrow(firsts, wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, words), ", ".join(["doc_id long, shingles binary, n long", *(f"{c} long" for c in _BITS)])),
                   "jaccard-join/sets")
 
     to_ends = (shared.select(F.explode(F.array("low", "high")).alias("dst"), F.col("doc_id").alias("src")).where("src != dst")
@@ -212,9 +238,11 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     member = (shared.select("key", "doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    member = stored(member.join(split, "key"), "jaccard-join/open")
+    member = stored(member.join(split, "key").join(sets.drop("shingles"), "doc_id"), "jaccard-join/open")
     a, b = member.alias("a"), member.alias("b")
-    across = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")))
+    apart = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _BITS), F.lit(0))
+    across = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+                     & (apart * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
               .select(F.greatest("a.doc_id", "b.doc_id").alias("src"), F.least("a.doc_id", "b.doc_id").alias("dst")).distinct()
               .join(to_ends, ["src", "dst"], "left_anti"))
     links = links.unionByName(_links(across, sets, percent)).unionByName(copies)
