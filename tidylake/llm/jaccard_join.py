@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidylake.llm.common import join_narrow, stored
+from tidylake.llm.hashing import BASE, mix, substring_hashes
 from tidylake.llm.words import small_batches, utf8
 from tidylake.operators.graph import component_links
 
@@ -40,29 +41,9 @@ _BITS = [f"bits_{i}" for i in range(_SKETCH)]
 _BAND = 1.5  # largest size of a band by its smallest
 
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
-_BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _U = np.uint64
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread each 64-bit value over all bits."""
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
-
-
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power(base: int, n: int) -> np.ndarray:
-    """The first powers of an odd number modulo 2**64, ``n`` or more."""
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 20), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base]
-
-
 def shingle_sets(texts: list[bytes | None], words: int = WORDS) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of ``words`` words.
 
@@ -74,18 +55,17 @@ def shingle_sets(texts: list[bytes | None], words: int = WORDS) -> list[np.ndarr
     inside = joined != 32
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(joined * _power(_BASE, len(joined))[:len(joined)], dtype=np.uint64)))
-    hashes = np.concatenate((_mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(joined))[starts]), np.zeros(words, np.uint64)))
-    scale = [_U(pow(_BASE, 2 * k + 1, 1 << 64)) for k in range(words)]
+    hashes = np.concatenate((substring_hashes(joined, starts, ends), np.zeros(words, np.uint64)))
+    scale = [_U(pow(BASE, 2 * k + 1, 1 << 64)) for k in range(words)]
     n = len(starts)
-    shingles = _mix(sum((hashes[k:n + k] * scale[k] for k in range(words)), np.zeros(n, np.uint64)))
+    shingles = mix(sum((hashes[k:n + k] * scale[k] for k in range(words)), np.zeros(n, np.uint64)))
     bounds = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)])).tolist()
     sets = []
     for a, b in zip(bounds, bounds[1:]):
         if b - a >= words or a == b:
             sets.append(np.unique(shingles[a:max(a, b - words + 1)]))
         else:
-            sets.append(_mix(sum((hashes[a + k:a + k + 1] * scale[k] for k in range(b - a)), np.zeros(1, np.uint64))))
+            sets.append(mix(sum((hashes[a + k:a + k + 1] * scale[k] for k in range(b - a)), np.zeros(1, np.uint64))))
     return sets
 
 
@@ -129,10 +109,10 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[np.nda
         parts, spare = bands[band]
         at = np.searchsorted(shingles, _edges(parts))
         filled = np.flatnonzero(np.diff(at, append=n))
-        odd = np.bitwise_xor.reduceat(_mix(shingles), at[filled])
+        odd = np.bitwise_xor.reduceat(mix(shingles), at[filled])
         spare -= parts - len(filled)
         by_shingle |= spare < 0
-        groups.append((_mix(odd + _U(band << 48) + filled.astype(np.uint64) * _U(_BASE)), band + 1, max(0, spare)))
+        groups.append((mix(odd + _U(band << 48) + filled.astype(np.uint64) * _U(BASE)), band + 1, max(0, spare)))
     if by_shingle:
         groups.append((shingles[:n - least + 1 + _PREFIX_SPARE], 0, _PREFIX_SPARE))
     return groups
@@ -143,7 +123,7 @@ def _sizes(batches: Iterator, words: int) -> Iterator:
 
     for batch in small_batches(batches, 200):
         sets = shingle_sets(utf8(batch["text"]), words)
-        marks = [[int(x) for x in (np.bitwise_xor.reduce(_mix(s)), np.add.reduce(_mix(s ^ _U(_BASE))))] for s in sets]
+        marks = [[int(x) for x in (np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s ^ _U(BASE))))] for s in sets]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                                           *(pa.array(np.array([m[i] for m in marks], dtype=np.uint64).view(np.int64)) for i in (0, 1))],
                                          ["doc_id", "n_shingles", "odd", "total"])
