@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from tidylake.llm.common import ascii_lower, join_narrow, stored, with_locator
 from tidylake.session import new_run_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+_DISK_BACKED = {
+    _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Files of a fixed first size would outweigh the state where partitions are many.
+    _STATE + "rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -29,12 +33,14 @@ def sha256_hex(text: Column) -> Column:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _DISK_BACKED}
+    for key, value in _DISK_BACKED.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STORE) if before is None else spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def update_state(spark: SparkSession, arrivals_dir: str, state_dir: str) -> DataFrame:
