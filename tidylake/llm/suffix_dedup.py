@@ -29,8 +29,8 @@ from tidylake.llm.words import small_batches, utf8
 
 LENGTH, CORE = 200, 100
 SIDE = LENGTH - CORE  # bytes of a piece on either side of its anchor
-#: Most positions (8 bytes each) that a join broadcasts.
-BROADCAST_POSITIONS = 8_000_000
+#: Most anchors (4 bytes each) and most removed runs (40 bytes each) that a join broadcasts.
+BROADCAST_POSITIONS, BROADCAST_RUNS = 8_000_000, 1_000_000
 #: Pieces that are sorted together, unless one anchor has more.
 SORTED_PIECES = 50_000
 
@@ -175,23 +175,35 @@ def _repeats(batches: Iterator) -> Iterator:
             yield pa.RecordBatch.from_arrays([pa.array(at[:, 0]), pa.array(start + np.repeat(first, n)), pa.array(start + np.repeat(last, n) + LENGTH)], ["row", "start", "end"])
 
 
-def _cut(batches: Iterator) -> Iterator:
+def _merged(batches: Iterator) -> Iterator:
+    """Repeated strings of each document as maximal runs."""
     import pyarrow as pa
 
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in small_batches(batches):
-        spans, kept, sizes = [], [], []
-        for text, found in zip(utf8(batch["text"]), batch["repeats"].to_pylist()):
-            text, runs = text or b"", []
-            for r in sorted(found or (), key=lambda r: r["start"]):
+        found = []
+        for repeats in batch["repeats"].to_pylist():
+            runs: list[dict] = []
+            for r in sorted(repeats, key=lambda r: r["start"]):
                 if runs and r["start"] <= runs[-1]["end"]:
                     runs[-1]["end"] = max(runs[-1]["end"], r["end"])
                 else:
                     runs.append(r)
+            found.append(runs)
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, batch["repeats"].type)], ["row", "spans"])
+
+
+def _cut(batches: Iterator) -> Iterator:
+    import pyarrow as pa
+
+    for batch in small_batches(batches):
+        kept, sizes, spans = [], [], [s or [] for s in batch["spans"].to_pylist()]
+        for text, runs in zip(utf8(batch["text"]), spans):
+            text = text or b""
             ends = [0, *(r["end"] for r in runs)]
             kept.append(b"".join(text[a:b] for a, b in zip(ends, [*(r["start"] for r in runs), len(text)])))
-            spans.append(runs), sizes.append(len(text))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
+            sizes.append(len(text))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(spans, batch["spans"].type), pa.array(kept, pa.binary())],
+                                         ["doc_id", "n_bytes", "spans", "kept"])
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -202,12 +214,6 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return located.join(F.broadcast(numbers), "file").select("doc_id", "text", (F.col("first") + F.col("line")).alias("row"))
 
 
-def _with_lists(docs: DataFrame, found: DataFrame, value, name: str, how: str) -> DataFrame:
-    """Documents with the list of all that was found in each; broadcast if counted to be small."""
-    lists = found.groupBy("row").agg(F.collect_list(value).alias(name))
-    return docs.join(F.broadcast(lists) if found.count() <= BROADCAST_POSITIONS else lists, "row", how)
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte that a string of ``LENGTH`` bytes covers which also starts
     somewhere else in the corpus, in the same document or another.
@@ -222,11 +228,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("key")
     keyed = docs.select("row", "text").mapInArrow(_anchor_rows, "key long, row long, at int")
     shared = stored(keyed.withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1").select("row", "at"), "suffix-dedup/anchors")
-    pieces = _with_lists(docs.select("row", "text"), shared, "at", "positions", "inner").mapInArrow(_pieces, "core binary, sides binary, places binary")
+    positions = shared.groupBy("row").agg(F.collect_list("at").alias("positions"))
+    if shared.count() <= BROADCAST_POSITIONS:
+        positions = F.broadcast(positions)
+    pieces = docs.select("row", "text").join(positions, "row").mapInArrow(_pieces, "core binary, sides binary, places binary")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeats = stored(pieces.repartition(n, "core").sortWithinPartitions("core").mapInArrow(_repeats, "row long, start long, end long"), "suffix-dedup/repeats")
-    return _with_lists(docs, repeats, F.struct("start", "end"), "repeats", "left").mapInArrow(
-        _cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    repeats = pieces.repartition(n, "core").sortWithinPartitions("core").mapInArrow(_repeats, "row long, start long, end long")
+    span = "spans array<struct<start: long, end: long>>"
+    runs = stored(repeats.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("repeats")).mapInArrow(_merged, f"row long, {span}"), "suffix-dedup/runs")
+    if (runs.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_RUNS:
+        runs = F.broadcast(runs)
+    return docs.join(runs, "row", "left").mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, {span}, kept binary")
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
