@@ -2,8 +2,8 @@
 
 A record is its payload's length (8 bytes), the length's masked checksum, the
 payload and the payload's masked checksum, as common training readers expect. The
-payload is one document: its id, whether it has one, and its token ids. The index
-holds each record's byte offset, for reads in shuffled order.
+payload is one document: its id, whether it has one, how many token ids follow, and
+these in 2 bytes each, or in 4 where one needs more. The index holds each record's byte offset, for reads in shuffled order.
 
 Each task writes one file under a name of its own and reports it in its output row,
 so a task that runs again after a lost executor leaves at most an unlisted file.
@@ -26,11 +26,26 @@ from tidylake.session import new_run_dir
 
 END_ID = 2
 _HEAD = np.dtype([("length", "<u8"), ("check", "<u4")])
-_DOC = np.dtype([("doc_id", "<i8"), ("known", "<u4")])
+_DOC = np.dtype([("doc_id", "<i8"), ("known", "<u2"), ("width", "<u2"), ("tokens", "<u4")])
 _SHARD = "shard int, path string, records long, tokens long"
 _RECORDS = "doc_id long, start long, ids binary"
 
 
+def pack_document(doc_id: int | None, ids: np.ndarray) -> bytes:
+    """A document's payload, filled up to a multiple of 4 bytes."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    head = np.array((doc_id or 0, doc_id is not None, width, len(ids)), dtype=_DOC)
+    body = ids.astype(f"<u{width}").tobytes()
+    return head.tobytes() + body + b"\0" * (-len(body) % 4)
+
+
+def unpack_document(payload: bytes) -> tuple[int | None, np.ndarray]:
+    """The document id and the token ids of a payload."""
+    head = np.frombuffer(payload, dtype=_DOC, count=1)[0]
+    ids = np.frombuffer(payload, dtype=f"<u{head['width']}", count=head["tokens"], offset=_DOC.itemsize)
+    return int(head["doc_id"]) if head["known"] else None, ids.astype("<u4")
+
+
 def _lines(payloads: list[bytes]) -> list[bytes]:
     head = np.zeros(len(payloads), dtype=_HEAD)
     head["length"] = [len(p) for p in payloads]
@@ -52,9 +67,9 @@ def _write(batches: Iterator, folder: str, tokenizer: str, end_id: int) -> Itera
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 payloads = []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    ids = encode(text) + end
-                    tokens += len(ids) // 4
-                    payloads.append(np.array((doc_id or 0, doc_id is not None), dtype=_DOC).tobytes() + ids)
+                    ids = np.frombuffer(encode(text) + end, dtype="<u4")
+                    tokens += len(ids)
+                    payloads.append(pack_document(doc_id, ids))
                 lines = _lines(payloads)
                 for line in lines:
                     offsets.append(at)
@@ -128,11 +143,10 @@ def _read(batches: Iterator) -> Iterator:
     for batch in batches:
         for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
             for payloads in read_file(path):
-                docs = np.frombuffer(b"".join(p[:_DOC.itemsize] for p in payloads), dtype=_DOC)
-                ids = [p[_DOC.itemsize:] for p in payloads]
-                ends = start + np.cumsum([len(x) // 4 for x in ids])
+                docs, ids = zip(*map(unpack_document, payloads))
+                ends = start + np.cumsum([len(x) for x in ids])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs["doc_id"], mask=docs["known"] == 0), pa.array(np.concatenate(([start], ends[:-1]))), pa.array(ids, pa.binary())],
+                    [pa.array(docs, pa.int64()), pa.array(np.concatenate(([start], ends[:-1]))), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "start", "ids"])
                 start = int(ends[-1])
 
