@@ -44,9 +44,7 @@ def walk_brute_force(pages: list[dict], limit: int = 200) -> tuple[bool, list[tu
             body = json.loads(page["body"])
         except ValueError:
             return True, []
-        if not isinstance(body, dict):
-            return True, []
-        results = body.get("results")
+        results = body.get("results") if isinstance(body, dict) else None
         if not isinstance(results, list) or not results:
             break
         held.extend(results)
@@ -99,7 +97,8 @@ def test_walk_edge_cases(spark):
         _page(5, 0, ["E1"]), _page(5, 1, [], body='{"meta": {"next_cur'),       # broken: poll fails
         _page(6, 0, ["F1"], None), _page(6, 1, [], body="not json"),            # broken after end
         _page(7, 0, [], body='{"meta": {"next_cursor": "x"}}'),                 # no results at all
-        _page(8, 0, [], body="[1, 2]"),                                          # not an object
+        _page(8, 0, ["G1", "G2"]), _page(8, 1, [], body="[]"),                  # not an object: ends
+        _page(9, 0, ["H1"]), _page(9, 1, [], body='{"results": []} more'),      # text after it: fails
     ]
     df = spark.createDataFrame(made, "poll_id long, poll_ts string, window_from string, "
                                "window_to string, page_no int, cursor string, body string")
@@ -107,4 +106,4 @@ def test_walk_edge_cases(spark):
     _check_walk(spark, df)
     got = dict(tuple(r) for r in paging.ingest_summary(df).select(
         "poll_id", "records_ingested").collect())
-    assert got == {1: 200, 2: 200, 3: 2, 4: 1, 6: 1, 7: 0}
+    assert got == {1: 200, 2: 200, 3: 2, 4: 1, 6: 1, 7: 0, 8: 2}

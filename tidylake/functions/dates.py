@@ -24,9 +24,9 @@ def _col(c) -> Column:
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
 
-_MM_YYYY = r"^(0[1-9]|1[0-2])/([0-9]{4})$"
-_MONTH_YYYY = r"^(" + "|".join(MONTH_NAMES) + r") ([0-9]{4})$"
-_ISO = r"^([0-9]{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"
+_MM_YYYY = r"^(0[1-9]|1[0-2])/([0-9]{4})\z"
+_MONTH_YYYY = r"^(" + "|".join(MONTH_NAMES) + r") ([0-9]{4})\z"
+_ISO = r"^([0-9]{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])\z"
 
 
 def _num(c: Column, pos: int, length: int) -> Column:

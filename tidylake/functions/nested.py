@@ -10,10 +10,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(text) -> Column:
+    """True when the text is one valid JSON value and nothing else.
+
+    The parser stops after the first value, so the text is read as the first of two
+    elements of an array: anything left over breaks the array or adds to it.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')), "array<string>", strict)
+    return F.coalesce((F.size(pair) == 2) & (F.element_at(pair, -1) == "end"), F.lit(False))
+
+
 def is_json_object(text) -> Column:
-    """True when the text is one valid JSON object (not an array, scalar or a
-    truncated line)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one valid JSON object (not an array, scalar, truncated
+    line, or an object with more text after it)."""
+    return F.coalesce(_col(text).rlike(r"^\s*\{"), F.lit(False)) & is_json(text)
 
 
 def pluck(array, *path: str) -> Column:

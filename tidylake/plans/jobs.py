@@ -57,6 +57,17 @@ def _audited_write(spark: SparkSession, lake: Lake, job_id: str, source: str,
     return spark.read.parquet(out_dir)
 
 
+def recorded_step(spark: SparkSession, lake: Lake, job_id: str, source: str, step):
+    """Run a step that follows a job's own record; a failure appends a FAILED one."""
+    start_wall, start = dt.datetime.now(dt.timezone.utc), time.monotonic()
+    try:
+        return step()
+    except Exception:
+        append_run_audit(spark, lake.audit, job_id, start_wall, source, 0, None,
+                         time.monotonic() - start, "FAILED")
+        raise
+
+
 def run_clean_crossings(spark: SparkSession, raw: DataFrame, lake: Lake,
                         source: str, register: bool = True) -> DataFrame:
     """Clean the crossing file into ``lake.crossings_clean``, replacing the
@@ -64,7 +75,8 @@ def run_clean_crossings(spark: SparkSession, raw: DataFrame, lake: Lake,
     out = _audited_write(spark, lake, CROSSINGS_JOB, source, raw, clean_crossings,
                          lake.crossings_clean)
     if register:
-        register_table(spark, CROSSINGS_TABLE, lake.crossings_clean)
+        recorded_step(spark, lake, CROSSINGS_JOB, source,
+                      lambda: register_table(spark, CROSSINGS_TABLE, lake.crossings_clean))
     return out
 
 
@@ -76,7 +88,8 @@ def run_flatten_works(spark: SparkSession, lines: DataFrame, lake: Lake,
     out = _audited_write(spark, lake, WORKS_JOB, source, lines,
                          lambda df: flatten_works(df, text_col), lake.works_clean)
     if register:
-        register_table(spark, WORKS_TABLE, lake.works_clean)
+        recorded_step(spark, lake, WORKS_JOB, source,
+                      lambda: register_table(spark, WORKS_TABLE, lake.works_clean))
     return out
 
 
