@@ -71,6 +71,17 @@ def current_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
     return summarize(kept_lines(lines), spec).select("work_id", *columns)
 
 
+def works_by_status(current: DataFrame) -> DataFrame:
+    """Total citations, works and mean citations (rounded) of current works per
+    publication year and open-access status, in that order."""
+    return (current.where(F.col("work_id").isNotNull())
+            .groupBy(F.year("publication_date").alias("year"), "open_access_status")
+            .agg(F.sum("cited_by_count").alias("total_citations"),
+                 F.count(F.lit(1)).alias("works"),
+                 F.round(F.avg("cited_by_count")).alias("avg_citations"))
+            .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("open_access_status")))
+
+
 def latest_authorships(lines: DataFrame) -> DataFrame:
     """Per work, the cleaned columns and authorships of its latest kept line."""
     kept = kept_lines(lines)

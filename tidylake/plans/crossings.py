@@ -68,6 +68,11 @@ def crossings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 SUMMARY_SCHEMA = "state string, border string, measure string, total_crossings bigint"
 
 
+def crossings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total crossings per state, border and measure, largest first."""
+    return ops.crossings_summary(cleaned(spark, tables_dir))
+
+
 def crossings_summary_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the state-border-measure summary as CSV into a new folder of a new
     lake and return the export read back."""

@@ -94,6 +94,12 @@ def open_access_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         work_lines(spark, tables_dir), ["publication_date", "open_access_status"]))
 
 
+def works_current_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citations and current works per publication year and open-access status."""
+    return ops.works_by_status(ops.current_columns(
+        work_lines(spark, tables_dir), ["publication_date", "open_access_status", "cited_by_count"]))
+
+
 def top_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty institutions on the most distinct works."""
     return ops.top_institutions(latest(spark, tables_dir))
@@ -264,6 +270,12 @@ SELECT CAST(date_trunc('month', publication_date) AS DATE) AS month, open_access
        count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', publication_date) AS DATE)) AS share
 FROM current GROUP BY 1, 2"""
 
+WORKS_CURRENT_BY_STATUS_SQL = _CURRENT + """
+SELECT CAST(year(publication_date) AS INT) AS year, open_access_status,
+       CAST(sum(cited_by_count) AS BIGINT) AS total_citations, count(*) AS works,
+       round(avg(cited_by_count)) AS avg_citations
+FROM current WHERE work_id IS NOT NULL GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
 _INSTITUTIONS = _CURRENT + """, inst AS (
   SELECT work_id, cited_by_count, i->>'$.display_name' AS name, i->>'$.country_code' AS country_code
   FROM (SELECT work_id, cited_by_count, unnest(CAST(a->'$.institutions' AS JSON[])) AS i
