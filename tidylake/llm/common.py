@@ -53,12 +53,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out evenly by a hash of ``keys`` over the session's shuffle partitions."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
-
-
 def store_of(folder: str):
     """The file system and path of a folder in the shared store, for use inside tasks."""
     from pyarrow import fs
