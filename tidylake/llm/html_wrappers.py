@@ -6,9 +6,12 @@ ones: what both have stays, what only one has becomes an optional group, and tex
 become slots that remember which texts most pages have there. The result is a regular
 expression without alternatives.
 
-A page's main text is what stands in its article, or, where no element is marked as
-such, in the slots, except for texts that most pages have there; never what is in elements for
-navigation, adverts, forms, comments and the like.
+A slot has a rank by the elements around it: in an article, in no marked element, or in
+one for navigation, adverts, forms, comments and the like. Every page is aligned with
+its host's wrapper, which thereby assigns its texts to slots; what the wrapper lacks
+becomes an optional group of that page. The main text is what stands in the slots of the
+highest rank that the page has. Outside articles, texts that most pages have in a slot
+belong to the template.
 """
 
 from __future__ import annotations
@@ -49,6 +52,10 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                 "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
+#: Text slots by their surroundings, and the ranks of those that may hold main text.
+ASIDE, UNMARKED, ARTICLE = "#aside", "#", "#article"
+_RANKS = {UNMARKED: 1, ARTICLE: 2}
+
 
 class Page:
     """A page's tokens, and its blocks of text with where they stand."""
@@ -57,8 +64,6 @@ class Page:
         self.tokens: list[str] = []
         self.texts: list[str] = []
         self.blocks: list[int] = []  # the block of each text
-        self.kept: list[bool] = []  # whether no element around it is for something else
-        self.inside: list[bool] = []  # whether it is in an article
         self._open: list[tuple[str, bool, bool]] = []
         self._block = at = 0
         while True:
@@ -81,8 +86,8 @@ class Page:
     def _text(self, text: str) -> None:
         if text and not text.isspace():
             _, aside, article = self._open[-1] if self._open else ("", False, False)
-            self.tokens.append("#")
-            self.texts.append(text), self.blocks.append(self._block), self.kept.append(not aside), self.inside.append(article)
+            self.tokens.append(ASIDE if aside else ARTICLE if article else UNMARKED)
+            self.texts.append(text), self.blocks.append(self._block)
         elif text and self.texts and self.blocks[-1] == self._block:
             self.texts[-1] += " "
 
@@ -121,7 +126,7 @@ def fold(tokens: list[str], longest: int = 8) -> tuple[list[str], list[list[int]
     """Tokens with runs of equal neighbouring parts as one repeated group, and the
     numbers of the texts that each remaining token stands for."""
     numbers = iter(range(len(tokens)))
-    members = [[next(numbers)] if t == "#" else [] for t in tokens]
+    members = [[next(numbers)] if t.startswith("#") else [] for t in tokens]
     for size in range(1, longest + 1):
         at, out, held = 0, [], []
         while at < len(tokens):
@@ -158,28 +163,33 @@ def infer_wrapper(pages: list[str]) -> list[dict]:
             else:
                 merged += wrapper[a:b] + items[c:d]
         wrapper = merged
-    return [{"token": w["token"], "optional": w["pages"] < len(pages),
-             "fixed": [t for t, n in w["texts"].items() if w["pages"] >= 3 and 2 * n > w["pages"]]} for w in wrapper]
+    return [{"token": w["token"], "optional": w["pages"] < len(pages), "rank": _RANKS.get(w["token"], 0),
+             "fixed": [t for t, n in w["texts"].items() if w["token"] == UNMARKED and w["pages"] >= 3 and 2 * n > w["pages"]]} for w in wrapper]
 
 
 @lru_cache(maxsize=256)
-def _read_wrapper(text: str) -> tuple[list[str], list[dict]]:
-    wrapper = json.loads(text)
-    return [w["token"] for w in wrapper], wrapper
+def _read_wrapper(text: str) -> list[dict]:
+    return json.loads(text)
+
+
+@lru_cache(maxsize=4096)
+def align(wrapper: str, tokens: tuple[str, ...]) -> list[dict]:
+    """The wrapper's part for each of a page's folded tokens; tokens that the wrapper
+    lacks are optional parts of their own. Pages of one form are aligned once."""
+    known = _read_wrapper(wrapper)
+    parts = [{"token": t, "optional": True, "rank": _RANKS.get(t, 0), "fixed": []} for t in tokens]
+    for a, b, size in SequenceMatcher(None, [w["token"] for w in known], tokens, autojunk=False).get_matching_blocks():
+        parts[b:b + size] = known[a:a + size]
+    return parts
 
 
-def main_text(html: str, wrapper: str | None = None) -> str:
+def main_text(html: str, wrapper: str = "[]") -> str:
     """The page's main text, one line per block; ``wrapper`` is its host's, as JSON."""
     page = Page(html)
-    chosen = [i for i, (kept, inside) in enumerate(zip(page.kept, page.inside)) if kept and inside]
-    if not any(page.inside):
-        template: set[int] = set()
-        if wrapper:
-            tokens, members = fold(page.tokens)
-            known, slots = _read_wrapper(wrapper)
-            for a, b, size in SequenceMatcher(None, known, tokens, autojunk=False).get_matching_blocks():
-                template.update(m for i in range(size) for m in members[b + i] if page.texts[m].strip() in slots[a + i]["fixed"])
-        chosen = [i for i, kept in enumerate(page.kept) if kept and i not in template]
+    tokens, members = fold(page.tokens)
+    slots = [(part, texts) for part, texts in zip(align(wrapper, tuple(tokens)), members) if texts and part["rank"]]
+    highest = max((part["rank"] for part, _ in slots), default=0)
+    chosen = sorted(i for part, texts in slots if part["rank"] == highest for i in texts if page.texts[i].strip() not in part["fixed"])
     blocks: dict[int, list[str]] = {}
     for i in chosen:
         blocks.setdefault(page.blocks[i], []).append(page.texts[i])
@@ -196,7 +206,7 @@ def _extract(batches: Iterator) -> Iterator:
     import pyarrow as pa
 
     for batch in small_batches(batches):
-        texts = [main_text(h or "", w) for h, w in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())]
+        texts = [main_text(h or "", w or "[]") for h, w in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
