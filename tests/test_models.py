@@ -33,9 +33,21 @@ def test_forecast_follows_and_damps_a_trend(spark):
     rows = [("Birch", None, "Buses", dt.date(2021, m, 1), 100, 1) for m in range(1, 13)]
     rows += [("Birch", None, "Buses", dt.date(2022, m, 1), 200, 1) for m in range(1, 13)]
     out = forecast(_series(spark, rows)).collect()
-    assert len(out) == 12 and {r.trend for r in out} == {2.0}
+    assert len(out) == 12 and {round(r.trend, 6) for r in out} == {round(2 ** 0.5, 6)}
     assert {r.month for r in out} == {dt.date(2023, m, 1) for m in range(1, 13)}
-    assert all(r.forecast == round(150 * 2.0) for r in out)
+    assert all(r.forecast == round(200 * 2 ** 0.5) for r in out)
+
+
+def test_forecast_keeps_a_steep_rise_and_old_seasons(spark):
+    # Made-up series: one triples within a year; the other last had Julys five years ago.
+    rows = [("Cedar", "S", "Buses", dt.date(2021 + y, m, 1), 100 * 3 ** y, 1)
+            for y in (0, 1) for m in range(1, 13)]
+    rows += [("Dogwood", "S", "Buses", dt.date(y, m, 1), 400 if m == 7 else 100, 1)
+             for y in range(2015, 2024) for m in range(1, 13) if m != 7 or y < 2019]
+    out = forecast(_series(spark, rows)).collect()
+    assert {r.forecast for r in out if r.port_name == "Cedar"} == {round(300 * 3 ** 0.5)}
+    july = {r.month.month: r.forecast for r in out if r.port_name == "Dogwood"}
+    assert july[7] > 3 * july[6]
 
 
 def test_forecast_covers_every_series(spark, sf001):
@@ -69,6 +81,17 @@ def test_identical_profiles_share_a_cluster(spark):
     assert got["A"] == got["B"] != got["C"]
 
 
+def test_clusters_take_any_measure_name_and_negative_counts(spark):
+    # Made-up ports: measure names with dots and quotes, one port with only a negative count.
+    rows = [("A", "S", "Buses vs. Cars", dt.date(2020, 1, 1), 10),
+            ("B", None, "`odd`", dt.date(2020, 2, 1), 5), ("C", "S", None, dt.date(2020, 3, 1), -4)]
+    clean = spark.createDataFrame(rows, "port_name string, state string, measure string, "
+                                        "date date, value int")
+    got = {r.port_name: (r.total, r.dominant_measure, r.peak_month_of_year)
+           for r in cluster_ports(clean).collect()}
+    assert got == {"A": (10, "Buses vs. Cars", 1), "B": (5, "`odd`", 2), "C": (-4, "(none)", 3)}
+
+
 def _norm(t: str) -> str:
     t = re.sub(r"<[^>]*>", "", unicodedata.normalize("NFKC", t))
     return re.sub(r"[ \t\n\r\f\v]+", " ", t).strip(" ").lower()
@@ -91,7 +114,7 @@ def test_near_duplicates_against_all_pairs(spark, sf001):
     got = w.near_duplicate_titles(spark, sf001).collect()
     found = {(r.title_a, r.title_b) for r in got}
     assert found <= want
-    assert len(found) >= 0.9 * len(want)
+    assert len(found) >= 0.99 * len(want)
     for r in got:
         ga, gb = grams[r.title_a], grams[r.title_b]
         assert abs(r.similarity - len(ga & gb) / len(ga | gb)) < 1e-9

@@ -1,67 +1,68 @@
 """Clustering ports by the mix and seasonality of their traffic.
 
 Each (port name, state) gets a profile: the share of each traffic measure in its
-total, and the share of each calendar month. Profiles are built with one
-aggregation per part and a pivot over the (few) measures, then clustered with
-Spark ML's k-means, which trains on the executors.
+total, and the share of each calendar month. A measure's place in the profile is a hash
+of its name, so new or oddly spelled measures need no list of names. Profiles are built
+with aggregations alone and clustered with Spark ML's k-means on the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidylake.session import workspace
 
 PORT = ["port_name", "state"]
+#: Places for measures in a profile; with so many, a few dozen measures rarely share one.
+MEASURE_SLOTS = 1024
 
 
-def port_profiles(clean: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per port: total and the share features (measure mix, month of year)."""
-    valued = clean.where(F.col("value").isNotNull() & (F.col("value") >= 0))
-    by_measure = valued.groupBy(*PORT, "measure").agg(F.sum("value").alias("t"))
-    measures = sorted(r[0] for r in by_measure.select(
-        F.coalesce("measure", F.lit("(none)"))).distinct().collect())
-    total = F.sum("t").over(Window.partitionBy(*PORT))
-    mix = (by_measure.withColumn("share", F.when(total > 0, F.col("t") / total).otherwise(0.0))
-           .withColumn("m", F.concat(F.lit("mix_"), F.coalesce("measure", F.lit("(none)"))))
-           .groupBy(*PORT).pivot("m", [f"mix_{m}" for m in measures]).agg(F.first("share")))
-    by_month = valued.groupBy(*PORT, F.month("date").alias("moy")).agg(F.sum("value").alias("t"))
-    mtotal = F.sum("t").over(Window.partitionBy(*PORT))
-    season = (by_month.withColumn("share", F.when(mtotal > 0, F.col("t") / mtotal).otherwise(0.0))
-              .withColumn("m", F.format_string("month_%02d", "moy"))
-              .groupBy(*PORT).pivot("m", [f"month_{i:02d}" for i in range(1, 13)])
-              .agg(F.first("share")))
-    totals = valued.groupBy(*PORT).agg(F.sum(F.col("value").cast("bigint")).alias("total"))
-    feats = [f"mix_{m}" for m in measures] + [f"month_{i:02d}" for i in range(1, 13)]
-    prof = totals
-    for part in (mix, season):
-        renamed = part.withColumnRenamed("port_name", "_p").withColumnRenamed("state", "_s")
-        on = prof["port_name"].eqNullSafe(renamed["_p"]) & prof["state"].eqNullSafe(renamed["_s"])
-        prof = prof.join(renamed, on, "left").drop("_p", "_s")
-    prof = prof.fillna(0.0, subset=feats)
-    workspace(clean.sparkSession)
-    prof = prof.checkpoint()
-    return prof, feats
+def port_profiles(clean: DataFrame) -> DataFrame:
+    """Per port: ``total``, ``dominant_measure``, ``peak_month_of_year`` and ``features``.
+
+    Negative counts are entry errors: they are part of the total, but add nothing to the
+    shares. A port with no other counts has a profile of zeros.
+    """
+    value = F.col("value").cast("bigint")
+    cells = (clean.where(F.col("value").isNotNull())
+             .groupBy(*PORT, F.coalesce("measure", F.lit("(none)")).alias("measure"),
+                      F.month("date").alias("moy"))
+             .agg(F.sum(value).alias("total"), F.sum(F.greatest(value, F.lit(0))).alias("t")))
+    measure_slot = F.pmod(F.xxhash64("measure"), F.lit(MEASURE_SLOTS)).cast("int")
+    by_measure = (cells.groupBy(*PORT, "measure").agg(F.sum("total").alias("total"), F.sum("t").alias("t"))
+                  .select(*PORT, measure_slot.alias("slot"), "total", "t", "measure",
+                          F.lit(None).cast("int").alias("moy")))
+    by_month = (cells.groupBy(*PORT, "moy").agg(F.sum("t").alias("t"))
+                .select(*PORT, (F.col("moy") + MEASURE_SLOTS - 1).alias("slot"),
+                        F.lit(0).cast("bigint").alias("total"), "t",
+                        F.lit(None).cast("string").alias("measure"), "moy"))
+    slots = (by_measure.unionByName(by_month).groupBy(*PORT, "slot")
+             .agg(F.sum("total").alias("total"), F.sum("t").alias("t"),
+                  F.max(F.when(F.col("measure").isNotNull(), F.struct("t", "measure"))).alias("measure"),
+                  F.max(F.when(F.col("moy").isNotNull(), F.struct("t", "moy"))).alias("month")))
+    ports = slots.groupBy(*PORT).agg(
+        F.sum("total").alias("total"),
+        F.sum(F.when(F.col("slot") < MEASURE_SLOTS, F.col("t"))).alias("counted"),
+        F.max("measure").getField("measure").alias("dominant_measure"),
+        F.max("month").getField("moy").alias("peak_month_of_year"),
+        F.map_from_entries(F.collect_list(F.struct("slot", "t"))).alias("by_slot"))
+    counted = F.greatest("counted", F.lit(1))
+    shares = F.transform(F.sequence(F.lit(0), F.lit(MEASURE_SLOTS + 11)),
+                         lambda i: F.coalesce(F.try_element_at("by_slot", i), F.lit(0)) / counted)
+    return ports.select(*PORT, "total", "dominant_measure", "peak_month_of_year",
+                        array_to_vector(shares).alias("features"))
 
 
 def cluster_ports(clean: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster label of each port with its total, dominant measure and busiest
     calendar month."""
-    prof, feats = port_profiles(clean)
-    n = prof.count()
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(prof)
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
-                   predictionCol="cluster").fit(vec)
-    out = model.transform(vec)
-    mix = [c for c in feats if c.startswith("mix_")]
-    months = [c for c in feats if c.startswith("month_")]
-    dominant = F.array_max(F.array(*[
-        F.struct(F.col(f"`{c}`").alias("v"), F.lit(c[4:]).alias("n")) for c in mix]))
-    peak = F.array_max(F.array(*[
-        F.struct(F.col(c).alias("v"), F.lit(int(c[6:])).alias("n")) for c in months]))
-    return out.select(*PORT, F.col("cluster").cast("int").alias("cluster"), "total",
-                      dominant.getField("n").alias("dominant_measure"),
-                      peak.getField("n").alias("peak_month_of_year"))
+    workspace(clean.sparkSession)
+    profiles = port_profiles(clean).checkpoint()
+    model = KMeans(k=max(2, min(k, profiles.count())), seed=seed, featuresCol="features",
+                   predictionCol="cluster").fit(profiles)
+    return model.transform(profiles).select(
+        *PORT, F.col("cluster").cast("int").alias("cluster"), "total", "dominant_measure",
+        "peak_month_of_year")

@@ -1,11 +1,12 @@
 """Twelve-month forecasts of monthly crossing totals per port and measure.
 
-A seasonal-average model with a damped trend, computed with aggregates and
-joins only: for each series, the forecast for a future month is the mean of the
-same calendar month over the last three years of history, scaled by the ratio of
-the last twelve months' total to the twelve months before them (clipped, so a
-short burst cannot run away). Series without that calendar month in the last
-three years fall back to the mean of their last twelve months of history.
+A seasonal model with a damped trend, computed with aggregates and joins only. The
+level of a series is its mean over the last twelve months. A calendar month's factor
+is its mean by the mean of all months, over the whole history; each year counts half
+as much as the one after it. The trend is the square root of the ratio of the last
+twelve months' total to the twelve months before them, so a short burst fades and a
+lasting rise still shows. The forecast is the product of the three. A calendar month
+that a series never had takes the level alone.
 Each series is forecast for the twelve months after its own last reported
 month. Counts cannot be negative, so a forecast is never below zero (negative
 counts in the file are entry errors).
@@ -34,10 +35,9 @@ def _on(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def forecast(series: DataFrame, horizon: int = HORIZON, min_ratio: float = 0.5,
-             max_ratio: float = 2.0) -> DataFrame:
+def forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast rows: the series keys, ``month``, ``forecast`` (bigint),
-    ``seasonal_base`` and ``trend`` (the factors used) and ``history_months``."""
+    ``seasonal_base`` (level and seasonal factor), ``trend`` and ``history_months``."""
     workspace(series.sparkSession)
     # The series feeds four branches; checkpointing it once keeps the raw input
     # from being read and aggregated again for each of them.
@@ -49,24 +49,27 @@ def forecast(series: DataFrame, horizon: int = HORIZON, min_ratio: float = 0.5,
     h = h.select(*[F.col(f"v.{k}").alias(k) for k in SERIES_KEYS], "v.i", "v.total",
                  "l.last_i", "l.history_months")
     age = F.col("last_i") - F.col("i")
+    weight = F.pow(F.lit(0.5), F.floor(age / 12))
+    weighted_mean = F.sum(F.col("total") * weight) / F.sum(weight)
     stats = (h.groupBy(*SERIES_KEYS, "last_i", "history_months")
              .agg(F.sum(F.when(age < 12, F.col("total"))).alias("recent"),
                   F.sum(F.when((age >= 12) & (age < 24), F.col("total"))).alias("before"),
-                  F.avg(F.when(age < 12, F.col("total"))).alias("recent_mean")))
-    ratio = F.when(F.col("before") > 0, F.col("recent") / F.col("before")).otherwise(1.0)
-    stats = stats.withColumn("trend", F.least(F.lit(max_ratio),
-                                              F.greatest(F.lit(min_ratio), ratio)))
-    seasonal = (h.where(age < 36)
-                .groupBy(*SERIES_KEYS, (F.col("i") % 12).alias("moy"))
-                .agg(F.avg("total").alias("seasonal_base")))
+                  F.avg(F.when(age < 12, F.col("total"))).alias("level"),
+                  weighted_mean.alias("mean")))
+    ratio = F.when((F.col("before") > 0) & (F.col("recent") >= 0),
+                   F.col("recent") / F.col("before")).otherwise(1.0)
+    stats = stats.withColumn("trend", F.sqrt(ratio))
+    seasonal = (h.groupBy(*SERIES_KEYS, (F.col("i") % 12).alias("moy"))
+                .agg(weighted_mean.alias("month_mean")))
     steps = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     steps = steps.withColumn("target", F.col("last_i") + F.col("h")).withColumn(
         "moy", F.col("target") % 12)
     s, z = steps.alias("s"), seasonal.alias("z")
     joined = s.join(z, _on(s, z, SERIES_KEYS + ["moy"]), "left").select(
         *[F.col(f"s.{k}").alias(k) for k in SERIES_KEYS], "s.target", "s.trend",
-        "s.recent_mean", "s.history_months", "z.seasonal_base")
-    base = F.coalesce("seasonal_base", "recent_mean")
+        "s.level", "s.mean", "s.history_months", "z.month_mean")
+    factor = F.when(F.col("mean") > 0, F.col("month_mean") / F.col("mean"))
+    base = F.col("level") * F.coalesce(factor, F.lit(1.0))
     month = F.make_date((F.col("target") / 12).cast("int"), (F.col("target") % 12 + 1).cast("int"),
                         F.lit(1))
     return joined.select(*SERIES_KEYS, month.alias("month"),

@@ -42,16 +42,15 @@ def signatures(titles: DataFrame, key: str, grams: str, bands: int, rows: int) -
     """Min-hash band keys of each set: one row per (``key``, ``band``, ``band_key``).
 
     The sets are exploded to one row per element, hashed once, and the
-    ``bands * rows`` min-hashes are plain ``min`` aggregates of that hash XOR-ed
-    with different 64-bit constants (each a permutation of the hash values).
+    ``bands * rows`` min-hashes are plain ``min`` aggregates of that hash, hashed
+    again with a number of their own each, which makes them independent.
     Aggregates run in generated code and combine on the map side, so a very
     long title costs rows, not a slow per-element lambda.
     """
-    salts = [(0x9E3779B97F4A7C15 * (i + 1)) & 0x7FFFFFFFFFFFFFFF for i in range(bands * rows)]
     hashed = (titles.select(key, F.explode(grams).alias("gram"))
               .select(key, F.xxhash64("gram").alias("h")))
-    mins = hashed.groupBy(key).agg(*[F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{i}")
-                                     for i, s in enumerate(salts)])
+    mins = hashed.groupBy(key).agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}")
+                                     for i in range(bands * rows)])
     band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + r}") for r in range(rows)])
                           for b in range(bands)])
     return mins.select(key, F.posexplode(band_keys).alias("band", "band_key"))
