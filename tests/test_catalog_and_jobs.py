@@ -107,3 +107,20 @@ def test_landing_twice_keeps_one_copy(spark, sf001):
     lines = read_text_tree(spark, lake.landing)
     assert lines.count() == landed
     assert lines.where(~F.col("line").startswith('{"ingest_ts": "')).count() == 0
+
+
+def test_sync_reports_every_kind_of_change_and_keeps_partitions(spark, tmp_path):
+    from tidylake.plans import catalog
+
+    path, name = str(tmp_path / "counts"), "data_warehouse.sync_partitioned"
+    spark.sql("SELECT 1 AS a, 2 AS b, 2020 AS year").write.partitionBy("year").parquet(path)
+    catalog.register_table(spark, name, path, partitioned=True)
+    (spark.sql("SELECT 'x' AS a, 3 AS c, explode(array(2020, 2021)) AS year")
+     .write.mode("overwrite").partitionBy("year").parquet(path))
+    changes = {tuple(r) for r in catalog.sync_table_schema(spark, name).collect()}
+    assert changes == {("a", "type_changed", "int", "string"), ("b", "removed", "int", None),
+                       ("c", "added", None, "int")}
+    listed = {r.partition for r in catalog.discover_partitions(spark, name).collect()}
+    assert listed == {"year=2020", "year=2021"}
+    assert spark.table(name).count() == 2
+    assert catalog.sync_table_schema(spark, name).count() == 0

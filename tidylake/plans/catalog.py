@@ -104,7 +104,8 @@ def show_create_table(spark: SparkSession, name: str) -> DataFrame:
 
 def sync_table_schema(spark: SparkSession, name: str) -> DataFrame:
     """Compare a table with the merged schema of all files in its folder and
-    re-create the definition when columns were added, removed or changed type.
+    re-create the definition when columns were added, removed or changed type. A
+    partitioned table stays partitioned and lists the partitions of its folder.
 
     Returns one row per changed column.
     """
@@ -122,10 +123,14 @@ def sync_table_schema(spark: SparkSession, name: str) -> DataFrame:
         if col not in new:
             changes.append((col, "removed", typ, None))
     if changes:
-        spark.sql(f"DROP TABLE {_quote(name)}")
         db, table = _split(name)
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{db}.{table}"))
+        spark.sql(f"DROP TABLE {_quote(name)}")
+        # Only a table that finds its schema itself also finds its partition columns.
         spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet",
-                                  schema=new_schema)
+                                  mergeSchema="true")
+        if partitioned:
+            spark.catalog.recoverPartitions(_quote(name))
         _bare_view(spark, name)
     else:
         spark.catalog.refreshTable(_quote(name))
