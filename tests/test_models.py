@@ -90,6 +90,8 @@ def test_clusters_take_any_measure_name_and_negative_counts(spark):
     got = {r.port_name: (r.total, r.dominant_measure, r.peak_month_of_year)
            for r in cluster_ports(clean).collect()}
     assert got == {"A": (10, "Buses vs. Cars", 1), "B": (5, "`odd`", 2), "C": (-4, "(none)", 3)}
+    assert [r.cluster for r in cluster_ports(clean.limit(1)).collect()] == [0]
+    assert cluster_ports(clean.limit(0)).count() == 0
 
 
 def _norm(t: str) -> str:

@@ -61,8 +61,12 @@ def cluster_ports(clean: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     calendar month."""
     workspace(clean.sparkSession)
     profiles = port_profiles(clean).checkpoint()
-    model = KMeans(k=max(2, min(k, profiles.count())), seed=seed, featuresCol="features",
-                   predictionCol="cluster").fit(profiles)
-    return model.transform(profiles).select(
+    ports = profiles.count()
+    if ports > 1:
+        profiles = KMeans(k=max(2, min(k, ports)), seed=seed, featuresCol="features",
+                          predictionCol="cluster").fit(profiles).transform(profiles)
+    else:  # k-means needs two
+        profiles = profiles.withColumn("cluster", F.lit(0))
+    return profiles.select(
         *PORT, F.col("cluster").cast("int").alias("cluster"), "total", "dominant_measure",
         "peak_month_of_year")
