@@ -29,7 +29,8 @@ def _folder(name: str) -> str:
     (audit.run_audit_daily, audit.RUN_AUDIT_DAILY_SQL),
     (landing.decode_pages, landing.DECODE_PAGES_SQL),
     (refresh.clean_counts, refresh.CLEAN_COUNTS_SQL),
-], ids=["run_history", "run_audit_daily", "decode_pages", "clean_counts"])
+    (refresh.check_cleaning_yield, refresh.CHECK_CLEANING_YIELD_SQL),
+], ids=["run_history", "run_audit_daily", "decode_pages", "clean_counts", "check_cleaning_yield"])
 def test_matches_sql(spark, folder, fn, sql):
     d = _folder(folder)
     assert_same(fn(spark, d), duck(d), sql)

@@ -25,6 +25,7 @@ CASES = [
     ("primary_author", w.PRIMARY_AUTHOR_SQL, False),
     ("refetch_report", w.REFETCH_REPORT_SQL, False),
     ("citation_growth", w.CITATION_GROWTH_SQL, False),
+    ("concept_trends", w.CONCEPT_TRENDS_SQL, False),
     ("landing_lag", w.LANDING_LAG_SQL, False),
     ("late_works", w.LATE_WORKS_SQL, False),
     ("explode_authorships", w.EXPLODE_AUTHORSHIPS_SQL, False),

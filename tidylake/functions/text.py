@@ -21,19 +21,23 @@ def _nfkc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
 
 
-def _squash(c: Column) -> Column:
-    # Unicode-aware: trim and collapse every run of white space, then lower-case.
-    collapsed = F.regexp_replace(c, r"\s+", " ")
-    return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+def _collapsed(c: Column) -> Column:
+    # (?U) takes white space as Unicode defines it; Java's plain \s is ASCII only.
+    return F.regexp_replace(F.regexp_replace(c, r"(?U)\s+", " "), r"^ | $", "")
 
 
-def canonical_name(c) -> Column:
-    """NFC form, trimmed, inner white space collapsed to one space, lower-cased."""
+def tidy_name(c) -> Column:
+    """NFC form, trimmed, inner white space (as Unicode defines it) collapsed to one space."""
     c = F.col(c) if isinstance(c, str) else c
-    return _squash(_nfc(c))
+    return _collapsed(_nfc(c))
+
+
+def canonical_name(c) -> Column:
+    """The tidy name in lower case."""
+    return F.lower(tidy_name(c))
 
 
 def normalized_title(c) -> Column:
     """NFKC form without markup tags, lower-cased, trimmed and white space collapsed."""
     c = F.col(c) if isinstance(c, str) else c
-    return _squash(F.regexp_replace(_nfkc(c), r"<[^>]*>", ""))
+    return F.lower(_collapsed(F.regexp_replace(_nfkc(c), r"<[^>]*>", "")))

@@ -82,6 +82,26 @@ def works_by_status(current: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("open_access_status")))
 
 
+def concept_trends(lines: DataFrame) -> DataFrame:
+    """Per publication month and concept: current works that carry it, their share of
+    the month's works, and the change from the calendar month before."""
+    kept = kept_lines(lines, extra=("rec.concepts.display_name",))
+    current = (kept.where(F.col("work_id").isNotNull()).groupBy("work_id")
+               .agg(F.max_by(F.struct("publication_date", "display_name"), _order()).alias("l"))
+               .select(month_start("l.publication_date").alias("month"), F.array_distinct("l.display_name").alias("concepts")))
+    # One row more per work, without a concept, counts the works of the month.
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.filter("concepts", lambda c: c.isNotNull()), F.array().cast("array<string>")))
+    counts = (current.select("month", F.explode(marked).alias("concept"))
+              .groupBy("month", "concept").agg(F.count(F.lit(1)).alias("works")))
+    of_month = Window.partitionBy("month")
+    before = Window.partitionBy("concept").orderBy("month")
+    last = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("works").over(before))
+    return (counts.withColumn("all", F.max(F.when(F.col("concept").isNull(), F.col("works"))).over(of_month))
+            .where(F.col("concept").isNotNull())
+            .select("month", "concept", "works", (F.col("works") / F.col("all")).alias("share"),
+                    (F.col("works") - F.coalesce(last, F.lit(0))).alias("change")))
+
+
 def latest_authorships(lines: DataFrame) -> DataFrame:
     """Per work, the cleaned columns and authorships of its latest kept line."""
     kept = kept_lines(lines)

@@ -15,6 +15,7 @@ from tidylake.operators import crossings as ops
 from tidylake.operators.cleaning import clean_crossings as clean_rows
 from tidylake.operators.current import CurrentSpec, merge_batch
 from tidylake.operators.variants import port_name_variants as name_variants
+from tidylake.operators.variants import standard_spellings, standardise_names
 from tidylake.plans import jobs
 from tidylake.plans.catalog import describe_table as describe
 from tidylake.plans.catalog import discover_partitions as discover
@@ -60,11 +61,6 @@ def yearly_by_border(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.yearly_by_border(cleaned(spark, tables_dir))
 
 
-def crossings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total per state, border and measure, largest first (not exported)."""
-    return ops.crossings_summary(cleaned(spark, tables_dir))
-
-
 SUMMARY_SCHEMA = "state string, border string, measure string, total_crossings bigint"
 
 
@@ -181,6 +177,16 @@ def port_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_variants(cleaned(spark, tables_dir))
 
 
+def standardise_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned crossings with one spelling per port, state, border and measure
+    beside the cleaned table."""
+    lake, clean = cleaned_lake(spark, tables_dir)
+    path, names = f"{lake.crossings_clean}_standard", lake.state("standard_spellings")
+    standard_spellings(clean).write.parquet(names)
+    standardise_names(clean, spark.read.parquet(names)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def raw_crossings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw column: NULLs, empties, distinct values and unparseable values."""
     return ops.raw_profile(crossings_raw(spark, tables_dir))

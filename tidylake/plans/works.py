@@ -7,15 +7,20 @@ aggregate per work.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidylake.operators import works as ops
 from tidylake.operators.cleaning import flatten_works as flatten_lines
-from tidylake.operators.current import merge_batch
+from tidylake.operators.current import merge_batch, read_current
 from tidylake.operators.graph import connected_components
 from tidylake.plans import jobs
-from tidylake.plans.lake import new_lake
+from tidylake.plans.audit import append_run_audit
+from tidylake.plans.lake import Lake, new_lake
+from tidylake.schemas import WORKS_CLEAN_COLUMNS
 from tidylake.session import table_path
 from tidylake.sources.tables import work_lines
 
@@ -54,6 +59,51 @@ def merge_current_works(spark: SparkSession, state_dir: str, kept: DataFrame) ->
     return merged.select(*ops.WORKS_CURRENT_COLUMNS)
 
 
+def refresh_current_works(spark: SparkSession, lake: Lake, lines: DataFrame, source: str) -> DataFrame:
+    """Merge newly landed lines into the lake's current works and append a run record.
+
+    Returns one row per work among the lines: ``change`` (inserted, updated or
+    unchanged) and its citation count before and after. Lines that were merged before
+    change nothing.
+    """
+    state = lake.state("works_current")
+    start_wall, start = dt.datetime.now(dt.timezone.utc), time.monotonic()
+    try:
+        before = read_current(spark, state)
+        kept = ops.kept_lines(lines)
+        after = merge_current_works(spark, state, kept)
+        touched = kept.where(F.col("work_id").isNotNull()).select("work_id").distinct()
+        append_run_audit(spark, lake.audit, "works-refresh", start_wall, source, lines.count(),
+                         kept.count(), time.monotonic() - start, "SUCCESS")
+    except Exception:
+        append_run_audit(spark, lake.audit, "works-refresh", start_wall, source, 0, None,
+                         time.monotonic() - start, "FAILED")
+        raise
+    row = F.struct(*WORKS_CLEAN_COLUMNS)
+    new = after.select("work_id", row.alias("new"))
+    old = (before if before is not None else after.limit(0)).select("work_id", row.alias("old"))
+    change = (F.when(F.col("old").isNull(), "inserted")
+              .when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("updated"))
+    return (touched.join(new, "work_id").join(old, "work_id", "left")
+            .select("work_id", change.alias("change"), F.col("old.cited_by_count").alias("old_count"),
+                    F.col("new.cited_by_count").alias("new_count")))
+
+
+def refresh_works_increment(spark: SparkSession, tables_dir: str,
+                            since: str = "2025-06-10T00:00:00Z") -> DataFrame:
+    """Merge the lines landed from ``since`` on into the works known before, and report
+    what changed."""
+    lake, lines = new_lake(spark), work_lines(spark, tables_dir)
+    new = F.col("ingest_ts") >= F.lit(since).cast("timestamp")
+    merge_current_works(spark, lake.state("works_current"), ops.kept_lines(lines.where(~new)))
+    return refresh_current_works(spark, lake, lines.where(new), table_path(tables_dir, "work_lines"))
+
+
+def concept_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works per publication month and research concept, with share and change."""
+    return ops.concept_trends(work_lines(spark, tables_dir))
+
+
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-works rows as a plan (nothing written)."""
     return ops.works_current(work_lines(spark, tables_dir))
@@ -276,6 +326,18 @@ SELECT CAST(year(publication_date) AS INT) AS year, open_access_status,
        round(avg(cited_by_count)) AS avg_citations
 FROM current WHERE work_id IS NOT NULL GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
 
+CONCEPT_TRENDS_SQL = _CURRENT + """, carried AS (
+  SELECT DISTINCT work_id, CAST(date_trunc('month', publication_date) AS DATE) AS month,
+         unnest(CAST(j->'$.concepts' AS JSON[]))->>'$.display_name' AS concept
+  FROM current JOIN fields USING (file_path, line_no)
+  WHERE work_id IS NOT NULL AND json_type(j, '$.concepts') = 'ARRAY'),
+months AS (SELECT CAST(date_trunc('month', publication_date) AS DATE) AS month, count(*) AS n
+           FROM current WHERE work_id IS NOT NULL GROUP BY 1),
+counts AS (SELECT month, concept, count(*) AS works FROM carried WHERE concept IS NOT NULL GROUP BY 1, 2)
+SELECT c.month, c.concept, c.works, c.works / n AS share, c.works - coalesce(b.works, 0) AS change
+FROM counts c JOIN months USING (month)
+LEFT JOIN counts b ON b.concept = c.concept AND b.month = c.month - INTERVAL 1 MONTH"""
+
 _INSTITUTIONS = _CURRENT + """, inst AS (
   SELECT work_id, cited_by_count, i->>'$.display_name' AS name, i->>'$.country_code' AS country_code
   FROM (SELECT work_id, cited_by_count, unnest(CAST(a->'$.institutions' AS JSON[])) AS i
