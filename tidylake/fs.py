@@ -13,6 +13,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, without a slash at the end."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
