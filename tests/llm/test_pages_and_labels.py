@@ -59,6 +59,14 @@ def test_wrapper_finds_texts_that_pages_share(spark):
     assert html_wrappers.extract_text(spark.createDataFrame([], PAGE)).count() == 0
 
 
+def test_shared_texts_in_articles_and_teasers_are_no_main_text():
+    page = "<body><article><p>Own words of page {0}, and some more</p><div class=box7>Join the club</div></article></body>"
+    pages = [page.format(i) for i in range(5)]
+    assert html_wrappers.main_text(pages[1], json.dumps(html_wrappers.infer_wrapper(pages))) == "Own words of page 1, and some more"
+    body = "The whole story is told outside the card. " * 3
+    assert body.strip() in html_wrappers.main_text(f"<body><div>{body}</div><article>Next story</article></body>")
+
+
 def test_pairs_of_terms_are_learnt():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 2, (4000, 6)).astype(np.uint8)

@@ -6,12 +6,12 @@ ones: what both have stays, what only one has becomes an optional group, and tex
 become slots that remember which texts most pages have there. The result is a regular
 expression without alternatives.
 
-A slot has a rank by the elements around it: in an article, in no marked element, or in
-one for navigation, adverts, forms, comments and the like. Every page is aligned with
-its host's wrapper, which thereby assigns its texts to slots; what the wrapper lacks
-becomes an optional group of that page. The main text is what stands in the slots of the
-highest rank that the page has. Outside articles, texts that most pages have in a slot
-belong to the template.
+Every page is aligned with its host's wrapper, which thereby assigns its texts to slots;
+what the wrapper lacks becomes an optional group of that page. Texts that most pages have
+in a slot belong to the template, in articles as elsewhere. The main text is what else
+stands in the slots. The elements around a slot are a hint: parts for navigation, adverts,
+forms, comments and the like are left out, and where articles hold at least half of the
+text that differs between pages, only their slots count. Smaller ones are mere teasers.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from tidylake.llm.words import small_batches
 
 #: Pages of a host that its wrapper is inferred from, chosen by a hash of their id.
 WRAPPER_PAGES = 12
+#: A page with less than one part in so many of its own is a near copy of others, not a filled template, and keeps all its text.
+COPY = 4
 #: Most wrappers that a join broadcasts.
 BROADCAST_HOSTS = 20_000
 
@@ -164,7 +166,7 @@ def infer_wrapper(pages: list[str]) -> list[dict]:
                 merged += wrapper[a:b] + items[c:d]
         wrapper = merged
     return [{"token": w["token"], "optional": w["pages"] < len(pages), "rank": _RANKS.get(w["token"], 0),
-             "fixed": [t for t, n in w["texts"].items() if w["token"] == UNMARKED and w["pages"] >= 3 and 2 * n > w["pages"]]} for w in wrapper]
+             "fixed": [t for t, n in w["texts"].items() if w["token"] in _RANKS and w["pages"] >= 3 and n >= 3 and 2 * n > w["pages"]]} for w in wrapper]
 
 
 @lru_cache(maxsize=256)
@@ -183,15 +185,26 @@ def align(wrapper: str, tokens: tuple[str, ...]) -> list[dict]:
     return parts
 
 
+def in_articles(article: int, unmarked: int) -> bool:
+    """Whether articles hold the main text, by the characters that differ between pages there and in unmarked elements."""
+    return 0 < article >= unmarked
+
+
 def main_text(html: str, wrapper: str = "[]") -> str:
     """The page's main text, one line per block; ``wrapper`` is its host's, as JSON."""
     page = Page(html)
     tokens, members = fold(page.tokens)
-    slots = [(part, texts) for part, texts in zip(align(wrapper, tuple(tokens)), members) if texts and part["rank"]]
-    highest = max((part["rank"] for part, _ in slots), default=0)
-    chosen = sorted(i for part, texts in slots if part["rank"] == highest for i in texts if page.texts[i].strip() not in part["fixed"])
+    slots = [(i, part["rank"], page.texts[i].strip() in part["fixed"]) for part, texts in zip(align(wrapper, tuple(tokens)), members) if part["rank"] for i in texts]
+    size = Counter()
+    for i, rank, fixed in slots:
+        size[rank, fixed] += len(page.texts[i])
+    if in_articles(size[2, False], size[1, False]):
+        slots = [s for s in slots if s[1] == 2]
+    own = [i for i, _, fixed in slots if not fixed]
+    if COPY * sum(len(page.texts[i]) for i in own) < sum(len(page.texts[i]) for i, *_ in slots):
+        own = [i for i, *_ in slots]
     blocks: dict[int, list[str]] = {}
-    for i in chosen:
+    for i in sorted(own):
         blocks.setdefault(page.blocks[i], []).append(page.texts[i])
     lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
