@@ -67,6 +67,17 @@ def test_shared_texts_in_articles_and_teasers_are_no_main_text():
     assert body.strip() in html_wrappers.main_text(f"<body><div>{body}</div><article>Next story</article></body>")
 
 
+def test_copies_count_once_and_each_form_has_its_template(spark):
+    copy = "<body><div><p>A notice that was sent thrice</p></div></body>"
+    forms = ["<body><div class=one><p>Own {0} of the first form</p><p>Menu A</p></div><div>x{0}</div></body>",
+             "<body><div class=two><p>Own {0} of the second form</p><p>Menu B</p></div><section>y{0}</section></body>"]
+    rows = [(i, "http://copies.example/", copy, "") for i in range(5)]
+    rows += [(100 + i, "http://forms.example/", forms[i % 4 == 0].format(i), "") for i in range(60)]
+    found = {r.page_id: r.text for r in html_wrappers.extract_text(spark.createDataFrame(rows, PAGE)).collect()}
+    assert {found[i] for i in range(5)} == {"A notice that was sent thrice"}
+    assert len(found) == 65 and not any("Menu" in t for t in found.values()) and all(f"Own {i} of" in found[100 + i] for i in range(60))
+
+
 def test_pairs_of_terms_are_learnt():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 2, (4000, 6)).astype(np.uint8)

@@ -1,14 +1,16 @@
-"""Main text of web pages, with wrappers inferred from pages of the same host.
+"""Main text of web pages, with wrappers inferred from pages of the same host and form.
 
 A page is a stream of tags and texts. Runs of equal neighbouring parts fold into
-repeated groups. A host's wrapper starts as one folded page and is aligned with further
+repeated groups. A host's pages are told apart by their form, the elements they are laid
+out in, and each form has a wrapper. It starts as one folded page and is aligned with further
 ones: what both have stays, what only one has becomes an optional group, and texts
 become slots that remember which texts most pages have there. The result is a regular
 expression without alternatives.
 
-Every page is aligned with its host's wrapper, which thereby assigns its texts to slots;
-what the wrapper lacks becomes an optional group of that page. Texts that most pages have
-in a slot belong to the template, in articles as elsewhere. The main text is what else
+Every page is aligned with its form's wrapper, which thereby assigns its texts to slots;
+what the wrapper lacks becomes an optional group, whose slots are known by the tag before
+them. Slot texts are counted over all different pages of the form, copies once. Texts that
+most pages have in a slot belong to the template, in articles as elsewhere. The main text is what else
 stands in the slots. The elements around a slot are a hint: parts for navigation, adverts,
 forms, comments and the like are left out, and where articles hold at least half of the
 text that differs between pages, only their slots count. Smaller ones are mere teasers.
@@ -22,6 +24,7 @@ from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from tidylake.llm.common import join_narrow, stored
 from tidylake.llm.words import small_batches
 
-#: Pages of a host that its wrapper is inferred from, chosen by a hash of their id.
+#: Different pages of a form that its wrapper is inferred from, chosen by a hash of their content.
 WRAPPER_PAGES = 12
 #: A page with less than one part in so many of its own is a near copy of others, not a filled template, and keeps all its text.
 COPY = 4
@@ -38,7 +41,7 @@ COPY = 4
 BROADCAST_HOSTS = 20_000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]+))?""")
 
 #: Elements whose content is not markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp", "noembed", "noframes"}
@@ -54,11 +57,19 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                 "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
+#: Elements that pages are laid out in.
+_LAYOUT = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1|\Z)|<(/?)(body|div|section|article|main|nav|header|footer|aside|form|table|center|frameset)(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+
 #: Text slots by their surroundings, and the ranks of those that may hold main text.
 ASIDE, UNMARKED, ARTICLE = "#aside", "#", "#article"
 _RANKS = {UNMARKED: 1, ARTICLE: 2}
 
 
+def attributes_of(text: str) -> list[tuple[str, str]]:
+    """Names and values of a tag's attributes, in lower case."""
+    return [(k.lower(), v.strip("\"'").lower()) for k, v in _ATTRIBUTE.findall(text)] if text and not text.isspace() else []
+
+
 class Page:
     """A page's tokens, and its blocks of text with where they stand."""
 
@@ -96,8 +107,7 @@ class Page:
     def _start(self, name: str, attributes: str) -> None:
         _, aside, article = self._open[-1] if self._open else ("", False, False)
         words: set[str] = set()
-        for key, value in _NAMES.findall(attributes) if attributes and not attributes.isspace() else ():
-            key, value = key.lower(), value.strip("\"'").lower()
+        for key, value in attributes_of(attributes):
             if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
                 aside = True
             elif key in ("class", "id", "role"):
@@ -146,6 +156,28 @@ def fold(tokens: list[str], longest: int = 8) -> tuple[list[str], list[list[int]
     return tokens, members
 
 
+def form_of(html: str) -> int:
+    """A hash of the elements that a page is laid out in: those around the whole page, and the outermost that stand side by side."""
+    levels: list[set[str]] = []
+    depth = 0
+    for tag in _LAYOUT.finditer(html):
+        if tag[2]:
+            depth = max(0, depth - 1)
+        elif tag[3]:
+            if depth == len(levels):
+                levels.append(set())
+            if depth < 2 or len(levels[depth - 1]) < 2:
+                names = next((v for k, v in attributes_of(tag[4]) if k == "class"), "") if tag[3].lower() != "body" else ""
+                levels[depth].add(".".join([tag[3].lower(), *sorted(set(re.findall(r"[a-z]+", names)))]))
+            depth += 1
+    side = next((i for i, level in enumerate(levels) if len(level) > 1), len(levels) - 1)
+    return _hash("|".join(" ".join(sorted(level)) for level in levels[:side + 1]))
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def infer_wrapper(pages: list[str]) -> list[dict]:
     """The wrapper of pages: tokens with ``optional``, and for text slots the
     ``fixed`` texts, which most pages have there."""
@@ -179,26 +211,45 @@ def align(wrapper: str, tokens: tuple[str, ...]) -> list[dict]:
     """The wrapper's part for each of a page's folded tokens; tokens that the wrapper
     lacks are optional parts of their own. Pages of one form are aligned once."""
     known = _read_wrapper(wrapper)
-    parts = [{"token": t, "optional": True, "rank": _RANKS.get(t, 0), "fixed": []} for t in tokens]
+    parts, before = [], ""
+    for t in tokens:
+        before = t if t.startswith("<") else before
+        parts.append({"token": t, "optional": True, "rank": _RANKS.get(t, 0), "fixed": [], "slot": f"{t} {before}"})
     for a, b, size in SequenceMatcher(None, [w["token"] for w in known], tokens, autojunk=False).get_matching_blocks():
-        parts[b:b + size] = known[a:a + size]
+        parts[b:b + size] = [{**known[a + i], "slot": str(a + i)} for i in range(size)]
     return parts
 
 
+def slot_texts(page: Page, wrapper: str) -> Iterator[tuple[dict, int]]:
+    """The numbers of a page's texts that may be main text, each with the wrapper's part it stands in."""
+    tokens, members = fold(page.tokens)
+    for part, texts in zip(align(wrapper, tuple(tokens)), members):
+        if part["rank"]:
+            yield from ((part, i) for i in texts)
+
+
 def in_articles(article: int, unmarked: int) -> bool:
     """Whether articles hold the main text, by the characters that differ between pages there and in unmarked elements."""
     return 0 < article >= unmarked
 
 
-def main_text(html: str, wrapper: str = "[]") -> str:
-    """The page's main text, one line per block; ``wrapper`` is its host's, as JSON."""
+def main_text(html: str, wrapper: str = "[]", fixed: frozenset[int] | None = None, articles: bool | None = None) -> str:
+    """The page's main text, one line per block; ``wrapper`` is its form's, as JSON.
+
+    ``fixed`` (hashes of slots with template texts) and ``articles`` (whether articles
+    hold the main text) come from all pages of the form. Without them, the wrapper's
+    own texts and this page alone decide.
+    """
     page = Page(html)
-    tokens, members = fold(page.tokens)
-    slots = [(i, part["rank"], page.texts[i].strip() in part["fixed"]) for part, texts in zip(align(wrapper, tuple(tokens)), members) if part["rank"] for i in texts]
-    size = Counter()
-    for i, rank, fixed in slots:
-        size[rank, fixed] += len(page.texts[i])
-    if in_articles(size[2, False], size[1, False]):
+    slots, size = [], Counter()
+    for part, i in slot_texts(page, wrapper):
+        text = page.texts[i].strip()
+        shared = text in part["fixed"] if fixed is None else _hash(f"{part['slot']}\n{text}") in fixed
+        slots.append((i, part["rank"], shared))
+        size[part["rank"], shared] += len(text)
+    if articles is None:
+        articles = in_articles(size[2, False], size[1, False])
+    if articles and size[2, False]:
         slots = [s for s in slots if s[1] == 2]
     own = [i for i, _, fixed in slots if not fixed]
     if COPY * sum(len(page.texts[i]) for i in own) < sum(len(page.texts[i]) for i, *_ in slots):
@@ -215,35 +266,68 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
+def _slot_rows(batches: Iterator) -> Iterator:
+    """One row for each different slot text of a page, and one of -1 characters for each slot."""
+    import pyarrow as pa
+
+    names = ["slot", "text", "rank", "chars"]
+    for batch in small_batches(batches):
+        rows, held = [], []
+        for n, (html, wrapper) in enumerate(zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())):
+            page, found = Page(html), set()
+            for part, i in slot_texts(page, wrapper):
+                slot, text = _hash(part["slot"]), page.texts[i].strip()
+                found |= {(slot, slot, part["rank"], -1), (slot, _hash(f"{part['slot']}\n{text}"), part["rank"], len(text))}
+            rows += found
+            held += [n] * len(found)
+        columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(4)]
+        yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(held, pa.int64())) for c in ("host", "form", "content")), *columns], ["host", "form", "content", *names])
+
+
 def _extract(batches: Iterator) -> Iterator:
     import pyarrow as pa
 
+    known = lru_cache(maxsize=256)(frozenset)
     for batch in small_batches(batches):
-        texts = [main_text(h or "", w or "[]") for h, w in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())]
+        columns = (batch[c].to_pylist() for c in ("html", "wrapper", "articles"))
+        fixed = batch["fixed"]
+        texts = [main_text(h or "", w or "[]", known(tuple(fixed[i].as_py() or ())), a) for i, (h, w, a) in enumerate(zip(*columns))]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of each page.
 
-    Null html gives an empty text. Pages without a readable address share a wrapper.
+    Null html gives an empty text. Pages without a readable address share a host.
     Repeated rows are extracted each; other columns are ignored.
     """
-    pages = pages.select("page_id", "url", "html").withColumn("host", host_of("url"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"))
-    sample = stored(pages.where("html != ''").select("host", "page_id", "url").withColumn("place", F.row_number().over(order))
-                    .where(F.col("place") <= WRAPPER_PAGES).select("host", "page_id").distinct(), "wrappers/sample")
+    form = F.udf(lambda html: form_of(html or ""), "long", useArrow=True)
+    pages = pages.select("page_id", "url", "html").withColumns({"host": host_of("url"), "form": form("html"), "content": F.xxhash64("html")})
+    filled, key = pages.where("html != ''"), ["host", "form"]
+    different = stored(filled.select(*key, "content").distinct(), "wrappers/pages")
+    order = Window.partitionBy(*key).orderBy("content")
+    sample = stored(different.withColumn("place", F.row_number().over(order)).where(F.col("place") <= WRAPPER_PAGES).drop("place"), "wrappers/sample")
 
     def infer(rows):
         import pandas as pd
 
-        chosen = rows.sort_values(["page_id", "html"])["html"].head(WRAPPER_PAGES)
-        return pd.DataFrame({"host": rows["host"].head(1), "wrapper": [json.dumps(infer_wrapper(list(chosen)))]})
-
-    wrappers = stored(join_narrow(pages.where("html != ''").select("host", "page_id", "html"), sample, ["host", "page_id"], "left_semi")
-                      .groupBy("host").applyInPandas(infer, "host string, wrapper string"), "wrappers/inferred")
+        return pd.DataFrame({"host": rows["host"].head(1), "form": rows["form"].head(1), "wrapper": [json.dumps(infer_wrapper(list(rows.sort_values("content")["html"])))]})
+
+    wrappers = stored(join_narrow(filled.select(*key, "content", "html"), sample, [*key, "content"], "left_semi").dropDuplicates([*key, "content"])
+                      .groupBy(*key).applyInPandas(infer, "host string, form long, wrapper string"), "wrappers/inferred")
+
+    # Equal rows of copies fall together, so each text counts once for each different page.
+    held = (join_narrow(filled.select(*key, "content", "html"), wrappers, key, "inner", BROADCAST_HOSTS)
+            .mapInArrow(_slot_rows, "host string, form long, content long, slot long, text long, rank long, chars long").distinct())
+    counts = stored(held.groupBy(*key, "slot", "text", "rank", "chars").agg(F.count(F.lit(1)).alias("n")), "wrappers/texts")
+    slots = counts.where("chars < 0").select(*key, "slot", F.col("n").alias("pages"))
+    shared = (F.col("n") >= 3) & (2 * F.col("n") > F.col("pages"))
+    own = {rank: F.sum(F.when(~shared & (F.col("rank") == rank), F.col("chars") * F.col("n")).otherwise(0)) for rank in (1, 2)}
+    evidence = (join_narrow(counts.where("chars >= 0"), slots, [*key, "slot"], "inner").groupBy(*key)
+                .agg(F.collect_list(F.when(shared, F.col("text"))).alias("fixed"), ((own[2] > 0) & (own[2] >= own[1])).alias("articles")))
+    wrappers = stored(wrappers.join(evidence, key, "left"), "wrappers/judged")
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return join_narrow(pages, wrappers, "host", "left", BROADCAST_HOSTS).select("page_id", "url", "html", "wrapper").mapInArrow(_extract, schema)
+    return join_narrow(pages, wrappers, key, "left", BROADCAST_HOSTS).select("page_id", "url", "html", "wrapper", "fixed", "articles").mapInArrow(_extract, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
