@@ -67,6 +67,12 @@ def test_shared_texts_in_articles_and_teasers_are_no_main_text():
     assert body.strip() in html_wrappers.main_text(f"<body><div>{body}</div><article>Next story</article></body>")
 
 
+def test_words_inside_names_and_values_hide_nothing():
+    html = """<article><h2 id="related-work">Related work</h2><section id=search-strategy><p>How we <a href="/wiki/hidden-markov-model" title="Hidden costs">searched</a></section>
+      <div hidden>a</div><div class="wide ad">b</div><p style="display: none">c</p><p aria-hidden=true>d</p></article>"""
+    assert html_wrappers.main_text(html) == "Related work\nHow we searched"
+
+
 def test_copies_count_once_and_each_form_has_its_template(spark):
     copy = "<body><div><p>A notice that was sent thrice</p></div></body>"
     forms = ["<body><div class=one><p>Own {0} of the first form</p><p>Menu A</p></div><div>x{0}</div></body>",

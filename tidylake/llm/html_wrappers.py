@@ -52,7 +52,7 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
 _ARTICLE = {"article", "main"}
 #: Elements that hold no main text.
 _ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select", "svg", "object", "audio", "video", "canvas"}
-#: Words in a class, id or role that mark such parts.
+#: Classes, ids and roles that mark such parts. Other names may hold these words: a heading's id often repeats its text.
 _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie",
                 "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                 "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
@@ -106,21 +106,24 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         _, aside, article = self._open[-1] if self._open else ("", False, False)
-        words: set[str] = set()
+        names: set[str] = set()
+        words: set[str] = set()  # without those of ids, which differ between pages
         for key, value in attributes_of(attributes):
             if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
                 aside = True
             elif key in ("class", "id", "role"):
-                words.update(re.findall(r"[a-z]+", value))
+                names.update(value.split())
+                if key != "id":
+                    words.update(re.findall(r"[a-z]+", value))
         whole = name in _ARTICLE or name in ("html", "body")
-        aside = aside or name in _ASIDE or name in _RAW or not whole and not words.isdisjoint(_ASIDE_NAMES)
+        aside = aside or name in _ASIDE or name in _RAW or not whole and not names.isdisjoint(_ASIDE_NAMES)
         if name not in _INLINE:
             self._block += 1
             self.tokens.append(f"<{name}{'.' + '.'.join(sorted(words)) if words else ''}>")
         elif name == "br" and self.texts:
             self.texts[-1] += " "
         if name not in _VOID:
-            self._open.append((name, aside, article or name in _ARTICLE or "main" in words and name != "body"))
+            self._open.append((name, aside, article or name in _ARTICLE or "main" in names and name != "body"))
 
     def _end(self, name: str) -> None:
         if name not in _INLINE:
