@@ -147,6 +147,14 @@ def test_license_names_and_notices(docs):
     assert (found[0].n_words, found[0].n_base, found[0].first_word, found[0].labels, found[0].score) == (0, 0, None, [], 0.0)
 
 
+def test_notices_are_found_across_lines_but_not_scattered(spark):
+    wrapped = [(i, "# " + notice.replace(" ", "\n# ", 9).replace("\n# ", " ", 8)) for i, (_, notice) in enumerate(licenses.TEMPLATES)]
+    scattered = [(100 + i, " filler ".join(f"{w} and some words" for w in notice.split())) for i, (_, notice) in enumerate(licenses.TEMPLATES)]
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(spark.createDataFrame(wrapped + scattered, "doc_id long, text string")).collect()}
+    for i, (label, _) in enumerate(licenses.TEMPLATES):
+        assert label in found[i] and label not in found[100 + i]
+
+
 def token_ids(text, end):
     from tokenizers import Tokenizer
 

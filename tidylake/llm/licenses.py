@@ -1,10 +1,11 @@
 """License notices in documents, by an exact set-similarity join with templates.
 
-Tokens are ordered by how many documents hold them. A line can contain enough of a
+Tokens are ordered by how many documents hold them. A text can contain enough of a
 template only if it holds one of the template's rarest tokens (prefix filter), has
 enough known tokens (length filter) and enough of them from that token on
-(positional filter); lines that pass are compared in full. License names are
-templates that must stand in the text word for word.
+(positional filter). In texts that pass, the template is compared with all windows of
+consecutive words that are about as long as itself, across line breaks, since notices
+are often wrapped. License names are templates that must stand in the text word for word.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ TEMPLATES = [
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
-#: Hundredths of a template's distinct tokens that a line must hold.
+#: Hundredths of a template's distinct tokens that a window must hold.
 CONTAINMENT = 90
+#: Words of a window, in hundredths of the template's: room for words put in between, or comment marks at line starts.
+WINDOW = 125
 
 
 def _tokens(text: str) -> frozenset[bytes]:
@@ -66,6 +69,22 @@ def token_order(docs: DataFrame, known: frozenset[bytes]) -> dict[bytes, int]:
     return {t: i for i, t in enumerate(sorted(known, key=lambda t: (n.get(t, 0), t)))}
 
 
+def most_together(words: list[bytes], template: frozenset[bytes], window: int) -> int:
+    """The most distinct tokens of a template that ``window`` consecutive words hold."""
+    places = [i for i, word in enumerate(words) if word in template]
+    held: dict[bytes, int] = defaultdict(int)
+    first = distinct = most = 0
+    for i in places:
+        distinct += not held[words[i]]
+        held[words[i]] += 1
+        while places[first] <= i - window:
+            held[words[places[first]]] -= 1
+            distinct -= not held[words[places[first]]]
+            first += 1
+        most = max(most, distinct)
+    return most
+
+
 class TemplateIndex:
     """Templates by the tokens of their prefixes."""
 
@@ -74,19 +93,22 @@ class TemplateIndex:
         for label, text in templates:
             tokens = sorted(_tokens(text), key=order.__getitem__)
             least = -(-percent * len(tokens) // 100)
+            window = -(-WINDOW * len(normal(text.encode()).split()) // 100)
             for token in tokens[:len(tokens) - least + 1]:
-                self.by_token[token].append((label, frozenset(tokens), least))
+                self.by_token[token].append((label, frozenset(tokens), least, window))
         self.prefixes = frozenset(self.by_token)
 
-    def matches(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Labels of the templates that a line contains, and how much of each."""
-        if self.prefixes.isdisjoint(words):
+    def matches(self, words: list[bytes], distinct: frozenset[bytes]) -> Iterator[tuple[str, float]]:
+        """Labels of the templates that a text contains, and how much of each."""
+        if self.prefixes.isdisjoint(distinct):
             return
-        tokens = sorted(self.order.keys() & words, key=self.order.__getitem__)
+        tokens, compared = sorted(self.order.keys() & distinct, key=self.order.__getitem__), set()
         for at, token in enumerate(tokens):
-            for label, template, least in self.by_token.get(token, ()):
-                if len(tokens) - at >= least and (both := len(template.intersection(tokens))) >= least:
-                    yield label, both / len(template)
+            for label, template, least, window in self.by_token.get(token, ()):
+                if (label, template) not in compared and len(tokens) - at >= least and len(template & distinct) >= least:
+                    compared.add((label, template))
+                    if (both := most_together(words, template, window)) >= least:
+                        yield label, both / len(template)
 
 
 def _places(line: bytes, phrase: bytes) -> Iterator[int]:
@@ -105,8 +127,7 @@ def _scan(batches: Iterator, order: dict[bytes, int], phrases: dict[str, str], t
     for batch in small_batches(batches):
         out = defaultdict(list)
         for text in utf8(batch["text"]):
-            text = normal(text)
-            words = text.split()
+            words = normal(text).split()
             distinct, line = frozenset(words), None
             places, base, found = [], set(), {}
             for rarest, phrase, label in names:
@@ -115,10 +136,8 @@ def _scan(batches: Iterator, order: dict[bytes, int], phrases: dict[str, str], t
                     if here := list(_places(line, phrase)):
                         places += here
                         base.add(label)
-            if not index.prefixes.isdisjoint(distinct):
-                for block in text.split(b"\n"):
-                    for label, share in index.matches(block.split()):
-                        found[label] = max(share, found.get(label, 0))
+            for label, share in index.matches(words, distinct):
+                found[label] = max(share, found.get(label, 0))
             row = {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None),
                    "base_labels": sorted(base), "labels": sorted(base | found.keys()), "score": 1.0 if base else max(found.values(), default=0.0)}
             for name, value in row.items():
@@ -134,7 +153,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     Returns ``doc_id``, ``n_words``, ``n_base`` (places where a name stands),
     ``first_word`` and ``last_word`` (the first and the last of them, words from 0),
     ``base_labels``, ``labels`` (with those of notices) and ``score`` (the largest
-    share of a template that one line holds). Null and empty texts have no words, no
+    share of a template that stands together). Null and empty texts have no words, no
     labels and score 0. Rows that repeat are reported each. Other columns are ignored.
     """
     known = frozenset().union(*(_tokens(t) for t in [*phrases, *(t for _, t in templates)]))
