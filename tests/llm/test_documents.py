@@ -116,6 +116,18 @@ def test_similar_sets_share_more_keys_than_may_be_left_out(size):
         assert any(len(np.intersect1d(of_a[g][0], of_b[g][0])) > max(of_a[g][1], of_b[g][1]) for g in of_a.keys() & of_b.keys())
 
 
+@pytest.mark.parametrize("percent", [50, 75])
+def test_less_similar_sets_share_keys_too(percent):
+    rng = np.random.default_rng(percent)
+    for size in [4, 6, 8, 20, 38, 60, 90, 300] * 10:
+        a = np.unique(rng.integers(0, 2 ** 63, size * 100 // percent, dtype=np.uint64))
+        b = rng.choice(a, size, replace=False)
+        b.sort()
+        if 100 * len(b) >= percent * len(a):
+            of_a, of_b = ({g: (k, spare) for k, g, spare in jaccard_join.part_keys(s, percent)} for s in (a, b))
+            assert any(len(np.intersect1d(of_a[g][0], of_b[g][0])) > max(of_a[g][1], of_b[g][1]) for g in of_a.keys() & of_b.keys())
+
+
 @pytest.mark.parametrize("item_chars", [10 ** 6, 1], ids=["one scan", "a scan for each item"])
 def test_benchmark_passages(spark, docs, rows, item_chars):
     items = [(1, rows[10][1][:200]), (2, "one two"), (3, None), (None, "without an id"), (1, rows[10][1][:200])]

@@ -35,7 +35,7 @@ from tidylake.operators.graph import component_links
 WORDS = 5
 PERCENT = 80  # links need 100 * common shingles >= 80 * shingles of both
 _SMALL = 40  # smaller sets are joined on their shingles
-_PREFIX_SPARE = 3  # shingles that may be left out there
+_PREFIX_SPARE = 3  # shingles that may be left out there, if sets with so few required ones are only similar when equal
 _SKETCH = 16  # numbers of 64 bits in a sketch that is compared bit by bit
 _BITS = [f"bits_{i}" for i in range(_SKETCH)]
 _BAND = 1.5  # largest size of a band by its smallest
@@ -98,14 +98,15 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[np.nda
     that many keys of a set may be left out where both leave out by the same order."""
     n = len(shingles)
     least = -(-percent * n // 100)
-    if least <= _PREFIX_SPARE:
+    prefix_spare = _PREFIX_SPARE if percent * (_PREFIX_SPARE + 1) > 100 * _PREFIX_SPARE else 0
+    if least <= prefix_spare:
         return []  # so small that similar means equal
     lows, bands = _bands(percent)
     own = int(np.searchsorted(lows, n, side="right")) - 1
     by_shingle, groups = n < _SMALL, []
-    for band in (own, own + 1):
-        if band < 0 or band > own and 100 * n < percent * lows[band]:
-            continue  # no similar set is in the next band
+    for band in range(max(own, 0), len(bands)):
+        if band > own and 100 * n < percent * lows[band]:
+            break  # no similar set is in this band or a later one
         parts, spare = bands[band]
         at = np.searchsorted(shingles, _edges(parts))
         filled = np.flatnonzero(np.diff(at, append=n))
@@ -114,7 +115,7 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[np.nda
         by_shingle |= spare < 0
         groups.append((mix(odd + _U(band << 48) + filled.astype(np.uint64) * _U(BASE)), band + 1, max(0, spare)))
     if by_shingle:
-        groups.append((shingles[:n - least + 1 + _PREFIX_SPARE], 0, _PREFIX_SPARE))
+        groups.append((shingles[:n - least + 1 + prefix_spare], 0, prefix_spare))
     return groups
 
 
