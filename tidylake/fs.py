@@ -102,6 +102,23 @@ def relative_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     return out
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file that is not blank, also of a compressed file."""
+    fs_, p = _fs(spark, path)
+    io, hadoop = spark._jvm.java.io, spark._jvm.org.apache.hadoop
+    stream = fs_.open(p)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(p)
+        content = stream if codec is None else codec.createInputStream(stream)
+        reader = io.BufferedReader(io.InputStreamReader(content, "UTF-8"))
+        line = reader.readLine()
+        while line is not None and not line.strip():
+            line = reader.readLine()
+        return line
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     fs_, p = _fs(spark, path)

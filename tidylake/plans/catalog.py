@@ -7,12 +7,18 @@ re-creating the definition (the files stay where they are).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidylake import fs
+from tidylake.plans import evolution
 from tidylake.plans.lake import DATABASE
 
+#: Property of a table whose files are partly read from retyped copies: the original folder.
+FOLDER = "files_folder"
+
 
 def _split(name: str) -> tuple[str, str]:
     db, _, table = name.rpartition(".")
@@ -103,41 +109,58 @@ def show_create_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def sync_table_schema(spark: SparkSession, name: str) -> DataFrame:
-    """Compare a table with the merged schema of all files in its folder and
-    re-create the definition when columns were added, removed or changed type. A
-    partitioned table stays partitioned and lists the partitions of its folder.
-
-    Returns one row per changed column.
+    """Bring a table up to date with the files of its folder when columns were added,
+    removed or changed type, and list new partitions. Returns one row per changed column.
+
+    Files may disagree on a column's type: it then gets a type that holds all values (a
+    column held as number and as text becomes text). Partitions whose files have another
+    type than the table are copied with the new type beside the folder, and the table reads
+    the copy; the files themselves stay. A table without partitions is copied whole. Syncing
+    again copies only partitions whose files have changed since.
     """
-    path = table_location(spark, name)
-    old = {f.name.lower(): f.dataType.simpleString() for f in spark.table(_quote(name)).schema}
-    new_schema = spark.read.option("mergeSchema", "true").parquet(path).schema
-    new = {f.name.lower(): f.dataType.simpleString() for f in new_schema}
-    changes = []
-    for col, typ in new.items():
-        if col not in old:
-            changes.append((col, "added", None, typ))
-        elif old[col] != typ:
-            changes.append((col, "type_changed", old[col], typ))
-    for col, typ in old.items():
-        if col not in new:
-            changes.append((col, "removed", typ, None))
-    if changes:
-        db, table = _split(name)
-        partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{db}.{table}"))
+    db, table = _split(name)
+    columns = spark.catalog.listColumns(f"{db}.{table}")
+    keys = [c.name for c in columns if c.isPartition]
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+    folder = properties.get(FOLDER) or table_location(spark, name)
+    groups = evolution.file_groups(spark, folder)
+    old = {c.name: c.dataType for c in columns if not c.isPartition}
+    new = evolution.merged_types(groups, list(old))
+    known = {c.lower(): t for c, t in old.items()}
+    changes = [(c, "added", None, t) if c.lower() not in known else (c, "type_changed", known[c.lower()], t)
+               for c, t in new.items() if known.get(c.lower()) != t]
+    changes += [(c, "removed", t, None) for c, t in old.items() if c.lower() not in {n.lower() for n in new}]
+    copies = evolution.retyped_partitions(spark, folder, groups, new, keys)
+    whole = copies.get("", folder)
+    if changes or not _same_path(table_location(spark, name), whole):
         spark.sql(f"DROP TABLE {_quote(name)}")
-        # Only a table that finds its schema itself also finds its partition columns.
-        spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet",
-                                  mergeSchema="true")
-        if partitioned:
-            spark.catalog.recoverPartitions(_quote(name))
+        types = {**new, **{c.name: c.dataType for c in columns if c.isPartition}}
+        spark.sql(f"CREATE TABLE {_quote(name)} ({', '.join(f'`{c}` {t}' for c, t in types.items())}) USING parquet "
+                  + (f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) " if keys else "")
+                  + f"LOCATION '{whole}' TBLPROPERTIES ('{FOLDER}' = '{folder}')")
         _bare_view(spark, name)
-    else:
-        spark.catalog.refreshTable(_quote(name))
+    if keys:
+        spark.catalog.recoverPartitions(_quote(name))
+        for partition, location in copies.items():
+            point_partition(spark, name, partition, location)
+    spark.catalog.refreshTable(_quote(name))
     return spark.createDataFrame(
         changes, "column_name string, change string, old_type string, new_type string")
 
 
+def partition_spec(partition: str) -> str:
+    """A partition's folder name (``year=2020/month=1``) as SQL."""
+    parts = [part.partition("=") for part in partition.split("/")]
+    return ", ".join(f"`{k}` = '{unquote(v)}'" for k, _, v in parts)
+
+
+def point_partition(spark: SparkSession, name: str, partition: str, location: str) -> None:
+    """Let a table read a partition from another folder. Readers see either the old files
+    or the new ones, since only the catalog's entry changes."""
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({partition_spec(partition)}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({partition_spec(partition)}) SET LOCATION '{location}'")
+
+
 DEPRECATED = "deprecated"
 
 

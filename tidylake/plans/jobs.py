@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tidylake.operators.cleaning import clean_crossings, crossings_quarantine, flatten_works
 from tidylake.operators.cleaning import works_quarantine
+from tidylake.operators.columns import preview
 from tidylake.plans.audit import append_run_audit
 from tidylake.plans.catalog import register_table
 from tidylake.plans.lake import CROSSINGS_TABLE, WORKS_TABLE, Lake
+from tidylake.sources.files import read_crossings_csv
 
 CROSSINGS_JOB = "crossings-clean"
 WORKS_JOB = "works-clean"
@@ -80,6 +82,14 @@ def run_clean_crossings(spark: SparkSession, raw: DataFrame, lake: Lake,
     return out
 
 
+def clean_crossing_files(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
+    """Clean all deliveries of the crossing file in ``folder``, whose headers may differ,
+    register the result and show its schema and first rows."""
+    cleaned = run_clean_crossings(spark, read_crossings_csv(spark, folder), lake, folder)
+    preview(cleaned)
+    return cleaned
+
+
 def run_flatten_works(spark: SparkSession, lines: DataFrame, lake: Lake,
                       source: str, register: bool = True,
                       text_col: str = "line") -> DataFrame:
