@@ -161,6 +161,11 @@ def point_partition(spark: SparkSession, name: str, partition: str, location: st
     spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({partition_spec(partition)}) SET LOCATION '{location}'")
 
 
+def drop_partition(spark: SparkSession, name: str, partition: str) -> None:
+    """Let a table no longer read a partition, if it has it. The files stay."""
+    spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({partition_spec(partition)})")
+
+
 DEPRECATED = "deprecated"
 
 

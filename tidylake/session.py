@@ -85,10 +85,15 @@ def _ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
         sc.setCheckpointDir(_conf(spark, CHECKPOINT_CONF) or f"{root}/checkpoints")
 
 
+def new_run_name() -> str:
+    """A unique folder name that tells when a run began."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the workspace for one run of a job."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{workspace(spark)}/{label}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{workspace(spark)}/{label}/{new_run_name()}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
