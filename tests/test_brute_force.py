@@ -9,6 +9,7 @@ import re
 import unicodedata
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
@@ -174,24 +175,16 @@ def test_works_current_split_and_remerge(spark, sf001):
     assert {tuple(r) for r in merged.collect()} == whole
 
 
-def test_failed_merge_leaves_no_trace(spark, sf001, monkeypatch):
-    from tidylake import fs
-    from tidylake.operators import current as cur
+def test_failed_merge_leaves_no_trace(spark, sf001):
     from tidylake.plans.lake import new_lake
     whole = {tuple(r) for r in c.crossings_current_counts(spark, sf001).collect()}
     state = new_lake(spark).state("current")
     clean = c.cleaned(spark, sf001)
-    first, second = clean.randomSplit([0.5, 0.5], seed=3)
-    c.merge_current_counts(spark, state, first)
-    original = fs.write_marker
-
-    def boom(*args, **kwargs):
-        raise RuntimeError("made-up failure before the commit marker")
-    monkeypatch.setattr(cur.fs, "write_marker", boom)
-    try:
-        c.merge_current_counts(spark, state, second)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(cur.fs, "write_marker", original)
-    merged = c.merge_current_counts(spark, state, second)
-    assert {tuple(r) for r in merged.collect()} == whole
+    first, second = clean.where("line_no % 2 = 0"), clean.where("line_no % 2 = 1")
+    before = {tuple(r) for r in c.merge_current_counts(spark, state, first).collect()}
+    # Made-up failure: some lines of the second batch can't be read while they are written.
+    broken = second.withColumn("border", F.when(F.col("line_no") % 1000 == 999, F.raise_error(F.lit("broken"))).otherwise(F.col("border")))
+    with pytest.raises(Exception, match="broken"):
+        c.merge_current_counts(spark, state, broken)
+    assert {tuple(r) for r in c.merge_current_counts(spark, state, first).collect()} == before
+    assert {tuple(r) for r in c.merge_current_counts(spark, state, second).collect()} == whole

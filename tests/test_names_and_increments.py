@@ -41,5 +41,5 @@ def test_refresh_by_new_lines_equals_a_merge_of_all(spark, sf001):
         w: "inserted" if w not in old else "unchanged" if old[w] == now[w] else "updated" for w in touched}
     again = works.refresh_current_works(spark, lake, lines.where(new), "new lines")
     assert {r.change for r in again.collect()} == {"unchanged"}
-    after = works.read_current(spark, lake.state("works_current")).select(*works.ops.WORKS_CURRENT_COLUMNS)
+    after = works.read_current(spark, lake.state("works_current"), works.ops.WORKS_CURRENT_SPEC).select(*works.ops.WORKS_CURRENT_COLUMNS)
     assert rows(after.collect()) == rows(everything)

@@ -15,6 +15,7 @@ TEXTS = {
     '{"a": 1}': (True, True), ' {"a": [1, {"b": null}]} ': (True, True), "{}": (True, True),
     '{"a": 1} junk': (False, False), '{"a": 1}{"a": 2}': (False, False), '{"a": 1}, {"a": 2}': (False, False),
     '{"a": 1}]': (False, False), "{'a': 1}": (False, False), '{"a": 1': (False, False), "": (False, False),
+    '{"a":1},"end"]': (False, False), '{"a":1},"0"]': (False, False),
     "[]": (True, False), "[1, 2]": (True, False), '"{x"': (True, False), "3": (True, False), None: (False, False),
 }
 

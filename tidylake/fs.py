@@ -77,14 +77,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file, replacing an existing one."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def relative_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     """(path relative to ``root``, size) of the visible files under ``root``."""
     fs_, p = _fs(spark, root)
@@ -117,19 +109,3 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         return line
     finally:
         stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    fs_, p = _fs(spark, path)
-    stream = fs_.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

@@ -14,11 +14,13 @@ def is_json(text) -> Column:
     """True when the text is one valid JSON value and nothing else.
 
     The parser stops after the first value, so the text is read as the first of two
-    elements of an array: anything left over breaks the array or adds to it.
+    elements of an array: anything left over breaks the array or adds to it. The second
+    is a hash of the text, which the text can't hold itself.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')), "array<string>", strict)
-    return F.coalesce((F.size(pair) == 2) & (F.element_at(pair, -1) == "end"), F.lit(False))
+    end = F.hex(F.xxhash64(_col(text)))
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"'), end, F.lit('"]')), "array<string>", strict)
+    return F.coalesce((F.size(pair) == 2) & (F.element_at(pair, -1) == end), F.lit(False))
 
 
 def is_json_object(text) -> Column:

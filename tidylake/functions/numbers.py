@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and digits, optionally followed by a dot and digits.
-_DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 
 def int_part(c) -> Column:
-    """Integer part of a decimal text after trimming spaces, as a 32-bit int.
+    """Integer part of a decimal text after trimming white space, as a 32-bit int.
 
     ``12.7`` gives 12; thousands separators, words such as ``n/a`` and numbers
     outside the 32-bit range give NULL.
     """
-    c = F.trim(F.col(c) if isinstance(c, str) else c)
+    c = F.trim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\r\n"))
     digits = F.regexp_extract(c, _DECIMAL_TEXT, 1)
     return F.when(c.rlike(_DECIMAL_TEXT), digits.try_cast("int"))
 

@@ -1,18 +1,13 @@
 """Keyed "current state" tables: one row per key, where the latest line wins.
 
-A current table is a series of version folders holding the current rows, plus
-a ledger of the identities of the lines merged so far. Merging a batch first
-drops lines already in the ledger (a left anti join on the line identity), then
-folds the new lines into the current rows by key. The result does not depend on
-how lines were split into batches or in which order the batches came, and
-merging a batch again changes nothing. A version counts only once its commit
-marker exists, so a failed merge leaves the previous version in force.
+The lines are kept in one Parquet table, each once: a batch is merged by appending those
+of its lines that are not stored yet. The current rows are an aggregate over the table. So
+the result does not depend on how lines were split into batches or in which order the
+batches came, and merging a batch again changes nothing, also after a failure.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +33,9 @@ class CurrentSpec:
     mins: dict = field(default_factory=dict)
     maxs: dict = field(default_factory=dict)
 
-    def columns(self) -> list[str]:
-        return [*self.keys, *self.carry, "_order", self.count_col, *self.mins, *self.maxs]
+    def line_columns(self) -> list[str]:
+        return list(dict.fromkeys([*self.keys, *self.identity, *self.order, *self.carry,
+                                   *self.mins.values(), *self.maxs.values()]))
 
 
 def summarize(lines: DataFrame, spec: CurrentSpec) -> DataFrame:
@@ -49,7 +45,7 @@ def summarize(lines: DataFrame, spec: CurrentSpec) -> DataFrame:
     the lines is reduced on the map side before the shuffle.
     """
     order = F.struct(*[F.col(c) for c in spec.order])
-    latest = F.max_by(F.struct(*[F.col(c) for c in spec.carry], order.alias("_order")), order)
+    latest = F.max_by(F.struct(*[F.col(c) for c in spec.carry]), order)
     aggs = [latest.alias("_latest"), F.count(F.lit(1)).alias(spec.count_col)]
     aggs += [F.min(src).alias(out) for out, src in spec.mins.items()]
     aggs += [F.max(src).alias(out) for out, src in spec.maxs.items()]
@@ -57,101 +53,26 @@ def summarize(lines: DataFrame, spec: CurrentSpec) -> DataFrame:
             .select(*spec.keys, "_latest.*", spec.count_col, *spec.mins, *spec.maxs))
 
 
-def fold(current: DataFrame, summary: DataFrame, spec: CurrentSpec) -> DataFrame:
-    """Merge two sets of current rows built from disjoint lines."""
-    both = current.select(*spec.columns()).unionByName(summary.select(*spec.columns()))
-    latest = F.max_by(F.struct(*[F.col(c) for c in spec.carry], F.col("_order")), F.col("_order"))
-    aggs = [latest.alias("_latest"), F.sum(spec.count_col).alias(spec.count_col)]
-    aggs += [F.min(c).alias(c) for c in spec.mins] + [F.max(c).alias(c) for c in spec.maxs]
-    return (both.groupBy(*spec.keys).agg(*aggs)
-            .select(*spec.keys, "_latest.*", spec.count_col, *spec.mins, *spec.maxs))
-
-
-LEDGER_DB = "tidylake_state"
-
+def read_current(spark: SparkSession, table_dir: str, spec: CurrentSpec) -> DataFrame | None:
+    """The current rows of the lines stored so far, or None before the first merge."""
+    if not fs.has_data_files(spark, table_dir):
+        return None
+    return summarize(spark.read.parquet(table_dir), spec)
 
-def _committed_versions(spark: SparkSession, state_dir: str) -> list[str]:
-    return [d for d in fs.list_dirs(spark, state_dir)
-            if d.startswith("v") and fs.exists(spark, f"{state_dir}/{d}/_COMMITTED")]
 
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, spec: CurrentSpec,
+                dedupe_batch: bool = True) -> DataFrame:
+    """Store the lines of a batch that are new, and return the current rows.
 
-def read_current(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest committed current rows, or None before the first merge."""
-    versions = _committed_versions(spark, state_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_dir}/{versions[-1]}/current")
-
-
-def _ledger(spark: SparkSession, state_dir: str, spec: CurrentSpec, batch: DataFrame,
-            buckets: int | None) -> tuple[str, int]:
-    """The ledger of merged line identities as a catalog table over
-    ``state_dir/ledger``, bucketed by the identity and partitioned by merge
-    attempt. The bucket count is fixed by the first merge and kept beside the
-    files, so every session declares the same layout."""
-    name = f"{LEDGER_DB}.ledger_{hashlib.sha1(state_dir.encode()).hexdigest()[:16]}"
-    marker = f"{state_dir}/ledger_buckets"
-    if fs.exists(spark, marker):
-        buckets = int(fs.read_text(spark, marker).strip())
-    else:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        fs.write_marker(spark, marker, str(buckets))
-    if not spark.catalog.tableExists(name):
-        types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
-        cols = ", ".join(f"`{c}` {types[c]}" for c in spec.identity)
-        keys = ", ".join(f"`{c}`" for c in spec.identity)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {LEDGER_DB}")
-        spark.sql(f"CREATE TABLE {name} ({cols}, attempt STRING) USING parquet "
-                  f"PARTITIONED BY (attempt) CLUSTERED BY ({keys}) INTO {buckets} BUCKETS "
-                  f"LOCATION '{state_dir}/ledger'")
-    fs.mkdirs(spark, f"{state_dir}/ledger")
-    spark.catalog.recoverPartitions(name)
-    return name, buckets
-
-
-def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame,
-                spec: CurrentSpec, dedupe_batch: bool = True,
-                buckets: int | None = None) -> DataFrame:
-    """Upsert one batch of lines into the current table at ``state_dir``.
-
-    New lines are the batch minus the ledger (a left anti join). The ledger is
-    stored bucketed by the line identity, so the join shuffles only the batch,
-    never the ledger, however large it grows. The ledger rows of this merge go
-    to a partition of its own attempt; the new current rows go to a new version
-    folder, whose commit marker names that attempt. Only committed attempts are
-    read, so a merge that fails half way changes nothing.
-
-    Returns the new current rows, read back from the committed version.
-    ``dedupe_batch`` drops copies of one line inside the batch; it can be turned
-    off when the input promises unique line identities. ``buckets`` (default:
-    the session's shuffle partitions) is fixed by the first merge.
+    Only the identities of the stored lines are read to find the new ones. ``dedupe_batch``
+    drops copies of one line inside the batch; it can be turned off when the input
+    promises unique line identities.
     """
-    versions = _committed_versions(spark, state_dir)
-    needed = dict.fromkeys([*spec.keys, *spec.identity, *spec.order, *spec.carry,
-                            *spec.mins.values(), *spec.maxs.values()])
-    batch = batch.select(*needed)
-    lines = batch.dropDuplicates(list(spec.identity)) if dedupe_batch else batch
-    table, buckets = _ledger(spark, state_dir, spec, batch, buckets)
-    attempts = [fs.read_text(spark, f"{state_dir}/{v}/_COMMITTED").strip() for v in versions]
-    if attempts:
-        ledger = spark.table(table).where(F.col("attempt").isin(attempts))
-        lines = lines.join(ledger.select(*spec.identity), list(spec.identity), "left_anti")
-    # The new lines feed both writes below; keeping them for the duration of
-    # the merge parses the batch once (lost blocks are recomputed from lineage).
-    lines = lines.persist()
-    try:
-        summary = summarize(lines, spec)
-        previous = read_current(spark, state_dir)
-        merged = summary if previous is None else fold(previous, summary, spec)
-        number = int(versions[-1][1:]) + 1 if versions else 1
-        attempt = f"{number:06d}-{uuid.uuid4().hex[:12]}"
-        target = f"{state_dir}/v{number:06d}"
-        # Hashing by the identity into the bucket count matches the table's
-        # bucketing, so each task writes one bucket file.
-        (lines.select(*spec.identity).repartition(buckets, *spec.identity)
-         .withColumn("attempt", F.lit(attempt)).write.insertInto(table))
-        merged.write.mode("overwrite").parquet(f"{target}/current")
-        fs.write_marker(spark, f"{target}/_COMMITTED", attempt)
-    finally:
-        lines.unpersist()
-    return spark.read.parquet(f"{target}/current")
+    lines = batch.select(*spec.line_columns())
+    if dedupe_batch:
+        lines = lines.dropDuplicates(list(spec.identity))
+    if fs.has_data_files(spark, table_dir):
+        stored = spark.read.parquet(table_dir).select(*spec.identity)
+        lines = lines.join(stored, list(spec.identity), "left_anti")
+    lines.write.mode("append").parquet(table_dir)
+    return summarize(spark.read.parquet(table_dir), spec)

@@ -69,7 +69,7 @@ def refresh_current_works(spark: SparkSession, lake: Lake, lines: DataFrame, sou
     state = lake.state("works_current")
     start_wall, start = dt.datetime.now(dt.timezone.utc), time.monotonic()
     try:
-        before = read_current(spark, state)
+        before = read_current(spark, state, ops.WORKS_CURRENT_SPEC)
         kept = ops.kept_lines(lines)
         after = merge_current_works(spark, state, kept)
         touched = kept.where(F.col("work_id").isNotNull()).select("work_id").distinct()
