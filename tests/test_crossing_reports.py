@@ -22,6 +22,7 @@ CASES = [
     ("port_rank_by_year", c.PORT_RANK_BY_YEAR_SQL, False),
     ("measure_share_by_border", c.MEASURE_SHARE_BY_BORDER_SQL, False),
     ("port_peak_month", c.PORT_PEAK_MONTH_SQL, False),
+    ("seasonal_crossings", c.SEASONAL_CROSSINGS_SQL, False),
     ("series_gaps", c.SERIES_GAPS_SQL, False),
     ("crossings_outliers", c.CROSSINGS_OUTLIERS_SQL, False),
     ("crossings_conflicts", c.CROSSINGS_CONFLICTS_SQL, False),

@@ -26,6 +26,8 @@ CASES = [
     ("refetch_report", w.REFETCH_REPORT_SQL, False),
     ("citation_growth", w.CITATION_GROWTH_SQL, False),
     ("concept_trends", w.CONCEPT_TRENDS_SQL, False),
+    ("works_history", w.WORKS_HISTORY_SQL, False),
+    ("trending_works", w.TRENDING_WORKS_SQL, False),
     ("landing_lag", w.LANDING_LAG_SQL, False),
     ("late_works", w.LATE_WORKS_SQL, False),
     ("explode_authorships", w.EXPLODE_AUTHORSHIPS_SQL, False),

@@ -231,3 +231,46 @@ def raw_profile(raw: DataFrame) -> DataFrame:
         "column_name", "rows", "nulls", "empties", "distinct_values",
         F.when(F.col("column_name").isin("date", "value"), F.col("bad")).otherwise(checked)
         .alias("unparsed"))
+
+
+def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Counts that differ between two cleaned editions of the crossing file.
+
+    Each edition's count of a port, month and measure is that of its last line. Both are
+    found in one aggregate, so no join is needed and a hot port is reduced before the
+    shuffle.
+    """
+    lines = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+    def last(is_new: bool) -> Column:
+        return F.max_by(F.struct("value"), F.when(F.col("is_new") == is_new, F.col("line_no")))
+
+    found = lines.groupBy("port_name", "state", "measure", "date").agg(last(False).alias("old"), last(True).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").otherwise("revised")
+    return found.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "port_name", "state", "measure", "date", change.alias("change"),
+        F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"))
+
+
+def seasonal(clean: DataFrame) -> DataFrame:
+    """Monthly totals per border and measure, with their trend (a centred twelve-month mean),
+    the factor of their month of the year and the total freed from it."""
+    totals = (clean.groupBy("border", "measure", month_start("date").alias("month"))
+              .agg(_total().alias("total")).where("total is not null")
+              .withColumn("number", F.year("month") * 12 + F.month("month")))
+    series = Window.partitionBy("border", "measure")
+    near = series.orderBy("number")
+    ends = F.sum("total").over(near.rangeBetween(-6, -6)) + F.sum("total").over(near.rangeBetween(6, 6))
+    trend = F.when(F.count("total").over(near.rangeBetween(-6, 6)) == 13,
+                   (F.sum("total").over(near.rangeBetween(-5, 5)) + ends / 2) / 12)
+    rows = totals.withColumn("trend", trend).withColumn("of_year", F.month("month")).withColumn(
+        "ratio", F.when(F.col("trend") != 0, F.col("total") / F.col("trend")))
+    means = rows.groupBy("border", "measure", "of_year").agg(F.avg("ratio").alias("mean"))
+    whole = F.when(F.count("mean").over(series) == 12, F.avg("mean").over(series))
+    factors = means.withColumn("whole", whole).select(
+        F.col("border").alias("_border"), F.col("measure").alias("_measure"), F.col("of_year").alias("_of_year"),
+        F.when(F.col("whole") != 0, F.col("mean") / F.col("whole")).alias("factor"))
+    same = (F.col("border").eqNullSafe(F.col("_border")) & F.col("measure").eqNullSafe(F.col("_measure"))
+            & (F.col("of_year") == F.col("_of_year")))
+    return rows.join(factors, same).select("border", "measure", "month", "total", "trend", "factor",
+                                           F.when(F.col("factor") != 0, F.col("total") / F.col("factor")).alias("adjusted"))

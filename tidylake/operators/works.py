@@ -347,3 +347,27 @@ def approx_citation_quantiles(current: DataFrame, accuracy: int = 10000) -> Data
                                         for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
+def trending(kept: DataFrame, days: int = 7, top: int = 20) -> DataFrame:
+    """For each ingest day, the works whose citations grew most over the last ``days`` days.
+
+    A work's lines are reduced to its last one per day, and a work is only looked at on days
+    when its citations can differ from those ``days`` earlier.
+    """
+    kept = kept.where("work_id is not null and cited_by_count is not null").withColumn("day", utc_date("ingest_ts"))
+    seen = F.struct("cited_by_count", "title")
+    daily = kept.groupBy("work_id", "day").agg(F.max_by(seen, _order()).alias("last"), F.min_by("cited_by_count", _order()).alias("first"))
+    per_work = (daily.groupBy("work_id").agg(F.array_sort(F.collect_list(F.struct("day", "last", "first"))).alias("days"))
+                .where(F.array_max("days.last.cited_by_count") > F.array_min(F.array_union("days.last.cited_by_count", "days.first"))))
+    until = F.date_add(F.element_at("days.day", -1), days - 1)
+    rows = per_work.select("work_id", "days", F.explode(F.sequence(F.element_at("days.day", 1), until)).alias("day"))
+
+    def last_up_to(day: Column) -> Column:
+        return F.try_element_at(F.filter("days", lambda d: d.getField("day") <= day), F.lit(-1)).getField("last")
+
+    now, before = last_up_to(F.col("day")), last_up_to(F.date_sub("day", days)).getField("cited_by_count")
+    gains = rows.select("day", "work_id", now.alias("now"), F.coalesce(before, F.element_at("days.first", 1)).alias("before")).select(
+        "day", "work_id", "now.title", F.col("now.cited_by_count").alias("citations"),
+        (F.col("now.cited_by_count").cast("bigint") - F.col("before")).alias("gain")).where("gain > 0")
+    best = Window.partitionBy("day").orderBy(F.desc("gain"), "work_id")
+    return (gains.join(kept.select("day").distinct(), "day", "left_semi").withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= top).select("day", "rank", "work_id", "title", "citations", "gain"))

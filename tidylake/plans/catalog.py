@@ -121,8 +121,7 @@ def sync_table_schema(spark: SparkSession, name: str) -> DataFrame:
     db, table = _split(name)
     columns = spark.catalog.listColumns(f"{db}.{table}")
     keys = [c.name for c in columns if c.isPartition]
-    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
-    folder = properties.get(FOLDER) or table_location(spark, name)
+    folder = table_property(spark, name, FOLDER) or table_location(spark, name)
     groups = evolution.file_groups(spark, folder)
     old = {c.name: c.dataType for c in columns if not c.isPartition}
     new = evolution.merged_types(groups, list(old))
@@ -161,6 +160,22 @@ def point_partition(spark: SparkSession, name: str, partition: str, location: st
     spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({partition_spec(partition)}) SET LOCATION '{location}'")
 
 
+def point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let a table without partitions read another folder with the same columns, in one step."""
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(_quote(name))
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property of a table, or None."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
+    return next((r.value for r in rows if r.key == key), None)
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
 def drop_partition(spark: SparkSession, name: str, partition: str) -> None:
     """Let a table no longer read a partition, if it has it. The files stay."""
     spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({partition_spec(partition)})")

@@ -224,6 +224,11 @@ def crossings_current_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 cleaned(spark, tables_dir))
 
 
+def seasonal_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, season and adjusted totals per border, measure and month."""
+    return ops.seasonal(cleaned(spark, tables_dir))
+
+
 def write_crossings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cleaned crossings partitioned by year and register that table."""
     lake = new_lake(spark)
@@ -482,3 +487,19 @@ SELECT 'point' AS column_name, count(*) AS rows, count(*) FILTER (WHERE point IS
        CAST(count(*) FILTER (WHERE point = '') AS BIGINT) AS empties, count(DISTINCT point) AS distinct_values,
        CAST(NULL AS BIGINT) AS unparsed
 FROM crossings_raw"""
+
+SEASONAL_CROSSINGS_SQL = "WITH " + CLEANED_CROSSINGS_SQL + """, m AS (
+SELECT border, measure, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(value) AS BIGINT) AS total
+FROM clean GROUP BY 1, 2, 3 HAVING sum(value) IS NOT NULL),
+t AS (
+SELECT *, (SELECT CASE WHEN count(*) = 13 THEN sum(CASE WHEN abs(datediff('month', b.month, a.month)) = 6
+                                                       THEN b.total / 2 ELSE b.total END) / 12 END
+           FROM m b WHERE b.border IS NOT DISTINCT FROM a.border AND b.measure IS NOT DISTINCT FROM a.measure
+             AND abs(datediff('month', b.month, a.month)) <= 6) AS trend
+FROM m a),
+f AS (SELECT border, measure, month(month) AS y, avg(total / nullif(trend, 0)) AS mean FROM t GROUP BY ALL),
+g AS (SELECT border, measure, CASE WHEN count(mean) = 12 THEN avg(mean) END AS whole FROM f GROUP BY ALL)
+SELECT t.border, t.measure, month, total, trend, mean / nullif(whole, 0) AS factor,
+       total / nullif(mean / nullif(whole, 0), 0) AS adjusted
+FROM t JOIN f ON f.border IS NOT DISTINCT FROM t.border AND f.measure IS NOT DISTINCT FROM t.measure AND y = month(month)
+JOIN g ON g.border IS NOT DISTINCT FROM t.border AND g.measure IS NOT DISTINCT FROM t.measure"""

@@ -33,8 +33,9 @@ def _observed(value: Observation, name: str) -> int | None:
         return None
 
 
-def _audited_write(spark: SparkSession, lake: Lake, job_id: str, source: str,
-                   raw: DataFrame, clean_fn, out_dir: str) -> DataFrame:
+def audited_write(spark: SparkSession, lake: Lake, job_id: str, source: str,
+                  raw: DataFrame, clean_fn, out_dir: str) -> tuple[int, int]:
+    """Write the cleaned rows, append one run record, and return the raw and cleaned row counts."""
     start_wall = dt.datetime.now(dt.timezone.utc)
     start = time.monotonic()
     raw_obs, clean_obs = Observation(f"{job_id}-raw"), Observation(f"{job_id}-clean")
@@ -56,7 +57,7 @@ def _audited_write(spark: SparkSession, lake: Lake, job_id: str, source: str,
         append_run_audit(spark, lake.audit, job_id, start_wall, source, processed,
                          None, time.monotonic() - start, "FAILED")
         raise
-    return spark.read.parquet(out_dir)
+    return processed, written
 
 
 def recorded_step(spark: SparkSession, lake: Lake, job_id: str, source: str, step):
@@ -74,8 +75,8 @@ def run_clean_crossings(spark: SparkSession, raw: DataFrame, lake: Lake,
                         source: str, register: bool = True) -> DataFrame:
     """Clean the crossing file into ``lake.crossings_clean``, replacing the
     previous output; append one run record; register the table."""
-    out = _audited_write(spark, lake, CROSSINGS_JOB, source, raw, clean_crossings,
-                         lake.crossings_clean)
+    audited_write(spark, lake, CROSSINGS_JOB, source, raw, clean_crossings, lake.crossings_clean)
+    out = spark.read.parquet(lake.crossings_clean)
     if register:
         recorded_step(spark, lake, CROSSINGS_JOB, source,
                       lambda: register_table(spark, CROSSINGS_TABLE, lake.crossings_clean))
@@ -95,8 +96,9 @@ def run_flatten_works(spark: SparkSession, lines: DataFrame, lake: Lake,
                       text_col: str = "line") -> DataFrame:
     """Flatten landed work lines into ``lake.works_clean``, replacing the previous
     output; append one run record; register the table."""
-    out = _audited_write(spark, lake, WORKS_JOB, source, lines,
-                         lambda df: flatten_works(df, text_col), lake.works_clean)
+    audited_write(spark, lake, WORKS_JOB, source, lines,
+                  lambda df: flatten_works(df, text_col), lake.works_clean)
+    out = spark.read.parquet(lake.works_clean)
     if register:
         recorded_step(spark, lake, WORKS_JOB, source,
                       lambda: register_table(spark, WORKS_TABLE, lake.works_clean))

@@ -17,6 +17,7 @@ from tidylake.operators import works as ops
 from tidylake.operators.cleaning import flatten_works as flatten_lines
 from tidylake.operators.current import merge_batch, read_current
 from tidylake.operators.graph import connected_components
+from tidylake.operators.history import extend_history, read_history
 from tidylake.plans import jobs
 from tidylake.plans.audit import append_run_audit
 from tidylake.plans.lake import Lake, new_lake
@@ -99,6 +100,18 @@ def refresh_works_increment(spark: SparkSession, tables_dir: str,
     return refresh_current_works(spark, lake, lines.where(new), table_path(tables_dir, "work_lines"))
 
 
+def works_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of all landed works and read it back."""
+    table = new_lake(spark).state("works_history")
+    extend_history(spark, table, ops.kept_lines(work_lines(spark, tables_dir)))
+    return read_history(spark, table)
+
+
+def trending_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty works of each ingest day that gained most citations in a week."""
+    return ops.trending(ops.kept_lines(work_lines(spark, tables_dir)))
+
+
 def concept_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Works per publication month and research concept, with share and change."""
     return ops.concept_trends(work_lines(spark, tables_dir))
@@ -430,6 +443,30 @@ FROM parsed GROUP BY 1, 2"""
 
 STREAM_FLATTEN_WORKS_SQL = FLATTEN_WORKS_SQL
 
+WORKS_HISTORY_SQL = "WITH " + PARSED_WORKS_SQL + f""", ordered AS (
+SELECT *, lag(struct_pack(a := title, b := publication_date, c := cited_by_count, d := is_open_access,
+                          e := open_access_status, f := author_names, g := institution_names)) OVER w AS before,
+       row_number() OVER w AS n
+FROM kept WHERE work_id IS NOT NULL WINDOW w AS (PARTITION BY work_id ORDER BY ingest_ts, file_path, line_no)),
+starts AS (
+SELECT * FROM ordered WHERE n = 1 OR before.a IS DISTINCT FROM title OR before.b IS DISTINCT FROM publication_date
+  OR before.c IS DISTINCT FROM cited_by_count OR before.d IS DISTINCT FROM is_open_access
+  OR before.e IS DISTINCT FROM open_access_status OR before.f IS DISTINCT FROM author_names
+  OR before.g IS DISTINCT FROM institution_names)
+SELECT {_FLAT}, CAST(row_number() OVER v AS INTEGER) AS version, ingest_ts AS valid_from, lead(ingest_ts) OVER v AS valid_to
+FROM starts WINDOW v AS (PARTITION BY work_id ORDER BY ingest_ts, file_path, line_no)"""
+
+TRENDING_WORKS_SQL = "WITH " + PARSED_WORKS_SQL + """, seen AS (
+SELECT *, CAST(ingest_ts AS DATE) AS day, struct_pack(a := ingest_ts, b := file_path, c := line_no) AS place
+FROM kept WHERE work_id IS NOT NULL AND cited_by_count IS NOT NULL),
+gains AS (
+SELECT d.day, work_id, arg_max(title, place) AS title, arg_max(cited_by_count, place) AS citations,
+       coalesce(arg_max(cited_by_count, place) FILTER (s.day <= d.day - 7), arg_min(cited_by_count, place)) AS before
+FROM (SELECT DISTINCT day FROM seen) d JOIN seen s ON s.day <= d.day GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY citations - before DESC, work_id) AS INTEGER) AS rank,
+       work_id, title, citations, CAST(citations - before AS BIGINT) AS gain
+FROM gains WHERE citations > before QUALIFY rank <= 20"""
+
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of current works with highly similar but not equal titles."""
