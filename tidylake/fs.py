@@ -72,6 +72,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def copy_file(spark: SparkSession, path: str, folder: str) -> None:
+    """Copy a file into a folder, where readers see it only once it is whole."""
+    fs, src = _fs(spark, path)
+    jvm, name = spark._jvm.org.apache.hadoop, src.getName()
+    whole, part = jvm.fs.Path(folder, name), jvm.fs.Path(folder, f".{name}.part")
+    jvm.fs.FileUtil.copy(fs, src, fs, part, False, True, spark._jsc.hadoopConfiguration())
+    if not fs.rename(part, whole):
+        raise RuntimeError(f"could not copy {path} into {folder}")
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
