@@ -22,7 +22,7 @@ from tidylake.plans import jobs
 from tidylake.plans.audit import append_run_audit
 from tidylake.plans.lake import Lake, new_lake
 from tidylake.schemas import WORKS_CLEAN_COLUMNS
-from tidylake.session import table_path
+from tidylake.session import new_run_name, table_path
 from tidylake.sources.tables import work_lines
 
 TRAILING_AS_OF = "2025-06-16"
@@ -72,8 +72,13 @@ def refresh_current_works(spark: SparkSession, lake: Lake, lines: DataFrame, sou
     try:
         before = read_current(spark, state, ops.WORKS_CURRENT_SPEC)
         kept = ops.kept_lines(lines)
-        after = merge_current_works(spark, state, kept)
         touched = kept.where(F.col("work_id").isNotNull()).select("work_id").distinct()
+        if before is not None:
+            # Written down first: Spark takes two scans of one folder for the same, whatever was appended between.
+            earlier = f"{lake.state('works_before')}/{new_run_name()}"
+            before.join(touched, "work_id", "left_semi").write.parquet(earlier)
+            before = spark.read.parquet(earlier)
+        after = merge_current_works(spark, state, kept)
         append_run_audit(spark, lake.audit, "works-refresh", start_wall, source, lines.count(),
                          kept.count(), time.monotonic() - start, "SUCCESS")
     except Exception:
