@@ -67,6 +67,14 @@ def test_shared_texts_in_articles_and_teasers_are_no_main_text():
     assert body.strip() in html_wrappers.main_text(f"<body><div>{body}</div><article>Next story</article></body>")
 
 
+def test_headings_and_entries_that_pages_share_stay_with_own_text(spark):
+    page = """<body><article><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>Salt</li><li>{0} leeks</li></ul><h2>Method</h2><p>Boil for {0} minutes.</p>
+      <p><b>Serves:</b> {0}</p><h3>Join the club</h3><div class=box7>Letters every week</div></article></body>"""
+    pages = [(i, f"http://soups.example/{i}", page.format(i), "") for i in range(2, 9)]
+    for r in html_wrappers.extract_text(spark.createDataFrame(pages, PAGE)).collect():
+        assert r.text.split("\n") == [f"Soup {r.page_id}", "Ingredients", "Salt", f"{r.page_id} leeks", "Method", f"Boil for {r.page_id} minutes.", f"Serves: {r.page_id}"]
+
+
 def test_words_inside_names_and_values_hide_nothing():
     html = """<article><h2 id="related-work">Related work</h2><section id=search-strategy><p>How we <a href="/wiki/hidden-markov-model" title="Hidden costs">searched</a></section>
       <div hidden>a</div><div class="wide ad">b</div><p style="display: none">c</p><p aria-hidden=true>d</p></article>"""

@@ -10,8 +10,9 @@ expression without alternatives.
 Every page is aligned with its form's wrapper, which thereby assigns its texts to slots;
 what the wrapper lacks becomes an optional group, whose slots are known by the tag before
 them. Slot texts are counted over all different pages of the form, copies once. Texts that
-most pages have in a slot belong to the template, in articles as elsewhere. The main text is what else
-stands in the slots. The elements around a slot are a hint: parts for navigation, adverts,
+most pages have in a slot belong to the template, in articles as elsewhere, unless the page's
+own text surrounds them: headings before it, parts of its lines and entries of its lists stay.
+The main text is what else stands in the slots. The elements around a slot are a hint: parts for navigation, adverts,
 forms, comments and the like are left out, and where articles hold at least half of the
 text that differs between pages, only their slots count. Smaller ones are mere teasers.
 """
@@ -50,6 +51,9 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
            "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _ARTICLE = {"article", "main"}
+#: Elements that name what follows them, and those that list things of one kind.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "caption", "dt", "legend", "summary", "th"}
+_ENTRIES = {"dd", "li", "td"}
 #: Elements that hold no main text.
 _ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select", "svg", "object", "audio", "video", "canvas"}
 #: Classes, ids and roles that mark such parts. Other names may hold these words: a heading's id often repeats its text.
@@ -77,6 +81,7 @@ class Page:
         self.tokens: list[str] = []
         self.texts: list[str] = []
         self.blocks: list[int] = []  # the block of each text
+        self.elements: list[str] = []  # the element around each text's line
         self._open: list[tuple[str, bool, bool]] = []
         self._block = at = 0
         while True:
@@ -101,6 +106,7 @@ class Page:
             _, aside, article = self._open[-1] if self._open else ("", False, False)
             self.tokens.append(ASIDE if aside else ARTICLE if article else UNMARKED)
             self.texts.append(text), self.blocks.append(self._block)
+            self.elements.append(next((name for name, *_ in reversed(self._open) if name not in _INLINE), ""))
         elif text and self.texts and self.blocks[-1] == self._block:
             self.texts[-1] += " "
 
@@ -236,6 +242,26 @@ def in_articles(article: int, unmarked: int) -> bool:
     return 0 < article >= unmarked
 
 
+def own_texts(page: Page, slots: list[tuple[int, str, bool]]) -> list[int]:
+    """The texts that belong to the page and not to its template.
+
+    ``slots`` has each text's number and slot, and whether most pages have it there. Such
+    texts stay as part of a line with own text, as a list's entry beside own ones, and as
+    headings if own text comes next.
+    """
+    lines = {page.blocks[i] for i, _, shared in slots if not shared}
+    lists = {slot for i, slot, shared in slots if not shared and page.elements[i] in _ENTRIES}
+    own, before_own = [], False
+    for i, slot, shared in sorted(slots, reverse=True):
+        heading = page.elements[i] in _HEADINGS
+        stays = not shared or page.blocks[i] in lines or slot in lists
+        if stays or heading and before_own:
+            own.append(i)
+        if not heading:
+            before_own = stays
+    return own[::-1]
+
+
 def main_text(html: str, wrapper: str = "[]", fixed: frozenset[int] | None = None, articles: bool | None = None) -> str:
     """The page's main text, one line per block; ``wrapper`` is its form's, as JSON.
 
@@ -248,17 +274,17 @@ def main_text(html: str, wrapper: str = "[]", fixed: frozenset[int] | None = Non
     for part, i in slot_texts(page, wrapper):
         text = page.texts[i].strip()
         shared = text in part["fixed"] if fixed is None else _hash(f"{part['slot']}\n{text}") in fixed
-        slots.append((i, part["rank"], shared))
+        slots.append((i, part["slot"], part["rank"], shared))
         size[part["rank"], shared] += len(text)
     if articles is None:
         articles = in_articles(size[2, False], size[1, False])
     if articles and size[2, False]:
-        slots = [s for s in slots if s[1] == 2]
-    own = [i for i, _, fixed in slots if not fixed]
+        slots = [s for s in slots if s[2] == 2]
+    own = own_texts(page, [(i, slot, shared) for i, slot, _, shared in slots])
     if COPY * sum(len(page.texts[i]) for i in own) < sum(len(page.texts[i]) for i, *_ in slots):
-        own = [i for i, *_ in slots]
+        own = sorted(i for i, *_ in slots)
     blocks: dict[int, list[str]] = {}
-    for i in sorted(own):
+    for i in own:
         blocks.setdefault(page.blocks[i], []).append(page.texts[i])
     lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
