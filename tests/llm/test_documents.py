@@ -128,15 +128,15 @@ def test_less_similar_sets_share_keys_too(percent):
             assert any(len(np.intersect1d(of_a[g][0], of_b[g][0])) > max(of_a[g][1], of_b[g][1]) for g in of_a.keys() & of_b.keys())
 
 
-@pytest.mark.parametrize("item_chars", [10 ** 6, 1], ids=["one scan", "a scan for each item"])
-def test_benchmark_passages(spark, docs, rows, item_chars):
+@pytest.mark.parametrize("item_words", [10 ** 6, 12], ids=["one scan", "several scans, also for one item"])
+def test_benchmark_passages(spark, docs, rows, item_words):
     items = [(1, rows[10][1][:200]), (2, "one two"), (3, None), (None, "without an id"), (1, rows[10][1][:200])]
     windows = defaultdict(set)
     for i, t in items:
         w = WORD.findall(lower(t))
         for k in range(max(1, len(w) - 9) if w else 0):
             windows[tuple(w[k:k + 10])] |= {str(i)} - {"None"}
-    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"), item_chars=item_chars)
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"), item_words=item_words)
     want = Counter()
     for i, t, *_ in rows:
         w, hit, ids = WORD.findall(lower(t)), set(), set()
@@ -152,6 +152,13 @@ def test_benchmark_passages(spark, docs, rows, item_chars):
         assert sum(len(WORD.findall(lower(r.text[s.start:s.end]))) for s in r.passages.spans) == r.n
 
 
+def test_more_benchmark_words_than_letters_of_one_plane():
+    words = [b"w%d" % i for i in range(70_000)]
+    letters, windows = decontamination.item_windows([(1, words)])
+    assert len(set(letters.values())) == 70_000 and len(windows) == 69_991
+    assert "".join(letters[w] for w in words[-10:]) in windows and not any(0xD800 <= ord(c) < 0xE000 for c in letters.values())
+
+
 def test_license_names_and_notices(docs):
     found = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
     r = found[15]
@@ -222,6 +229,19 @@ def test_empty_tables(spark, nothing):
         assert found.count() == 0
 
 
+def test_names_of_own_columns_stay(spark, rows):
+    path = new_run_dir(spark, "test-documents")
+    spark.createDataFrame([(i, t, "mine", "mine", "mine") for i, t, *_ in rows], "doc_id long, text string, _file string, _Row string, passages string").write.parquet(path)
+    named, items = spark.read.parquet(path), spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    for kept in (exact_dedup.drop_duplicates(named), decontamination.drop_contaminated(named, items)):
+        assert kept.columns == named.columns and set(kept.select("_file", "_Row", "passages").distinct().collect()) == {("mine",) * 3}
+
+
+def test_places_of_license_names():
+    line = b" the mit license " + b"cc by cc by " * 3
+    assert list(licenses._places(line, b" cc by ")) == [3, 5, 7, 9, 11, 13]
+
+
 def test_filters_keep_all_columns(spark, docs):
     items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
     for kept in (exact_dedup.drop_duplicates(docs), jaccard_join.drop_similar(docs), decontamination.drop_contaminated(docs, items)):

@@ -46,6 +46,13 @@ def with_locator(docs: DataFrame) -> DataFrame:
                              "row": F.col("_metadata.row_index")})
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores behind it if ``df`` has such a column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; null becomes the empty text."""
     text = F.coalesce(text, F.lit(""))

@@ -1,8 +1,9 @@
 """Passages of benchmark questions and answers inside documents.
 
 All windows of consecutive item words form one Aho-Corasick automaton, which scans
-each document's normalised words once. What it finds is mapped back to words and
-to characters of the original text.
+each document's normalised words once. It reads a word as one character, so that it has
+a node for a word and not for each letter. What it finds is mapped back to characters
+of the original text.
 """
 
 from __future__ import annotations
@@ -14,28 +15,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidylake.llm.common import stored
-from tidylake.llm.words import char_spans, normal, small_batches, spaced, utf8
+from tidylake.llm.common import free_name, stored
+from tidylake.llm.words import char_spans, normal, small_batches, utf8
 
 WINDOW = 10
-#: Characters of items whose windows form one automaton; more items take further scans.
-ITEM_CHARS = 20_000_000
+#: Words of items whose windows form one automaton; more words take further scans.
+ITEM_WORDS = 200_000
 
 _FOUND = """struct<n_words: long, runs: array<struct<first: long, last: long>>,
     spans: array<struct<start: long, end: long>>, items: array<string>>"""
 
 
-def item_windows(items: list[tuple], size: int = WINDOW) -> dict[str, list[str]]:
-    """Each window of ``size`` consecutive words, with the ids of the items that hold
-    it. An item of fewer words is one window; one without words has none."""
+def item_parts(item_id, text: str | None, size: int, most: int) -> Iterator[tuple[object, list[bytes]]]:
+    """An item's words in parts of at most ``most`` windows. Parts overlap, so that each
+    window lies in one; an item without words has none."""
+    words = normal((text or "").encode()).split()
+    for at in range(0, max(1, len(words) - size + 1) if words else 0, most):
+        yield item_id, words[at:at + most + size - 1]
+
+
+def _letter(n: int) -> str:
+    """Words are numbered by characters from 1 on; surrogates are none."""
+    return chr(n + 1 if n + 1 < 0xD800 else n + 0x801)
+
+
+def item_windows(parts: list[tuple], size: int = WINDOW) -> tuple[dict[bytes, str], dict[str, list[str]]]:
+    """A character for each different word, and each window of ``size`` consecutive
+    words in these characters, with the ids of the items that hold it. An item of fewer
+    words is one window."""
+    letters: dict[bytes, str] = {}
     windows: dict[str, set[str]] = {}
-    for item_id, text in items:
-        words = normal((text or "").encode()).split()
-        for at in range(max(1, len(words) - size + 1) if words else 0):
-            ids = windows.setdefault(spaced(words[at:at + size]).decode("latin-1"), set())
+    for item_id, words in parts:
+        line = "".join([letters.setdefault(w, _letter(len(letters))) for w in words])
+        for at in range(max(1, len(line) - size + 1)):
+            ids = windows.setdefault(line[at:at + size], set())
             if item_id is not None:
                 ids.add(str(item_id))
-    return {window: sorted(ids) for window, ids in windows.items()}
+    return letters, {window: sorted(ids) for window, ids in windows.items()}
 
 
 def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -53,22 +69,18 @@ def _scan(batches: Iterator, windows, text_at: int, earlier: bool, found_type) -
     import pyarrow as pa
 
     automaton = ahocorasick.Automaton()
-    for window, ids in windows.value.items():
-        automaton.add_word(window, (len(window), window.count(" ") - 1, ids))
+    letters, known = windows.value
+    for window, ids in known.items():
+        automaton.add_word(window, (len(window), ids))
     automaton.make_automaton()
     for batch in small_batches(batches):
         before = batch.column(batch.num_columns - 1).to_pylist() if earlier else [None] * batch.num_rows
         found = []
         for text, old in zip(utf8(batch.column(text_at)), before):
             words = normal(text).split()
-            line = spaced(words)
             runs, items = [], set(old["items"] if old else ())
-            at = word = 0
-            for end, (length, n, ids) in automaton.iter(line.decode("latin-1")) if len(automaton) else ():
-                start = end - length + 1
-                word += line.count(b" ", at, start) if start >= at else -line.count(b" ", start, at)
-                at = start
-                runs.append((word, word + n - 1))
+            for last, (n, ids) in automaton.iter("".join([letters.get(w, "\0") for w in words])) if known else ():
+                runs.append((last - n + 1, last))
                 items.update(ids)
             runs = _merged(runs + [(r["first"], r["last"]) for r in (old["runs"] if old else ())])
             found.append({"n_words": len(words), "runs": [{"first": a, "last": b} for a, b in runs],
@@ -78,7 +90,7 @@ def _scan(batches: Iterator, windows, text_at: int, earlier: bool, found_type) -
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "passages",
-                  item_chars: int = ITEM_CHARS) -> DataFrame:
+                  item_words: int = ITEM_WORDS) -> DataFrame:
     """Documents with a further ``column`` that says where item windows occur in them.
 
     It holds ``n_words``, ``runs`` (first and last word of each run of hit words),
@@ -86,8 +98,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, colum
     windows occur, as text). ``items`` has ``item_id`` and ``text``. Null and empty
     texts have no words; an item without an id marks words but is not listed; rows
     that repeat an item count once. Without items nothing is hit. ``column`` must not
-    be one of ``docs``. The automaton holds at most ``item_chars`` of items (or one
-    item): further items are looked for in further scans of the documents.
+    be one of ``docs``. The automaton holds about ``item_words`` words of items: further
+    ones, also of one long item, are looked for in further scans of the documents.
     """
     spark, names = docs.sparkSession, docs.columns
     found = StructType.fromDDL(f"found {_FOUND}")
@@ -102,10 +114,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, colum
             lambda b: _scan(b, windows, text_at, earlier, found_type), schema)
 
     for item in items.select("item_id", "text").toLocalIterator():
-        if block and size + len(item.text or "") > item_chars:
-            out, block, size, scans = scan(out), [], 0, scans + 1
-        block.append(tuple(item))
-        size += len(item.text or "")
+        for part in item_parts(*item, window, item_words):
+            if block and size + len(part[1]) > item_words:
+                out, block, size, scans = scan(out), [], 0, scans + 1
+            block.append(part)
+            size += len(part[1])
     return scan(out)
 
 
@@ -116,9 +129,7 @@ def hit_words(found: str):
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no window of any item, with all their columns."""
-    column = "passages"
-    while column in {c.lower() for c in docs.columns}:
-        column += "_"
+    column = free_name(docs, "passages")
     return find_passages(docs, items, column=column).where(F.size(f"{column}.runs") == 0).select(*docs.columns)
 
 

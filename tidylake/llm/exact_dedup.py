@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidylake.llm.common import ascii_lower, join_narrow, stored, with_locator
+from tidylake.llm.common import ascii_lower, free_name, join_narrow, stored, with_locator
 from tidylake.session import new_run_dir
 
 _STATE = "spark.sql.streaming.stateStore."
@@ -113,10 +113,11 @@ def _marked(grouped: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns."""
+    file, row = free_name(docs, "_file"), free_name(docs, "_row")
     dropped = stored(find_duplicates(docs).where(~F.col("kept"))
-                     .select(F.col("file").alias("_file"), F.col("row").alias("_row")), "exact-dedup/dropped")
-    rows = docs.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    return join_narrow(rows, dropped, ["_file", "_row"], "left_anti").select(*docs.columns)
+                     .select(F.col("file").alias(file), F.col("row").alias(row)), "exact-dedup/dropped")
+    rows = docs.withColumns({file: F.col("_metadata.file_path"), row: F.col("_metadata.row_index")})
+    return join_narrow(rows, dropped, [file, row], "left_anti").select(*docs.columns)
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,10 +112,12 @@ class TemplateIndex:
 
 
 def _places(line: bytes, phrase: bytes) -> Iterator[int]:
+    before = word = 0
     at = line.find(phrase)
     while at >= 0:
-        yield line.count(b" ", 0, at)
-        at = line.find(phrase, at + 1)
+        word += line.count(b" ", before, at)
+        yield word
+        before, at = at, line.find(phrase, at + 1)
 
 
 def _scan(batches: Iterator, order: dict[bytes, int], phrases: dict[str, str], templates: list, percent: int) -> Iterator:
