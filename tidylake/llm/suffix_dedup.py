@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidylake.llm.common import join_narrow, stored
+from tidylake.llm.common import stored
 from tidylake.llm.hashing import substring_hashes
 from tidylake.llm.words import small_batches, utf8
 
@@ -228,7 +228,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = stored(docs.select("row", "text").mapInArrow(_anchor_rows, "key long, row long, at int"), "suffix-dedup/anchors")
     # Counted on the map side first, so that an anchor with very many places stays cheap.
     several = stored(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "suffix-dedup/keys")
-    shared = stored(join_narrow(keyed, several, "key", "left_semi").select("row", "at"), "suffix-dedup/shared")
+    # The repeated anchors grow with the corpus, so they are never broadcast.
+    shared = stored(keyed.join(several.hint("merge"), "key", "left_semi").select("row", "at"), "suffix-dedup/shared")
     positions = shared.groupBy("row").agg(F.collect_list("at").alias("positions"))
     if shared.count() <= BROADCAST_POSITIONS:
         positions = F.broadcast(positions)
