@@ -104,6 +104,20 @@ def test_similar_groups(docs, rows):
     assert Counter(map(tuple, jaccard_join.similar_groups(docs).collect())) == want
 
 
+def test_short_texts_are_not_joined_on_a_passage_that_all_share(spark):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    shared = own("all", 16)
+    docs = table(spark, [(i, f"{own(i, 9)} {shared} {own(-i, 9)}", None, i) for i in range(1, 300)])
+    assert jaccard_join.rare_keys(docs).isEmpty()
+
+
+def test_long_words_with_equal_polynomial_hashes_differ():
+    signs = np.array([i.bit_count() & 1 for i in range(4096)], dtype=np.uint8)
+    a, b = (bytes(97 + (signs ^ flip)) for flip in (0, 1))
+    one, other = jaccard_join.shingle_sets([a, b])
+    assert one != other
+
+
 @pytest.mark.parametrize("size", [5, 12, 39, 41, 60, 150, 900])
 def test_similar_sets_share_more_keys_than_may_be_left_out(size):
     rng = np.random.default_rng(size)

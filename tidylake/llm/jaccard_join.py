@@ -9,8 +9,7 @@ documents are joined on equal parts, and the pairs found are verified on their s
 A part is kept as the XOR of its odd bits' hashes. Empty parts say nothing, and parts
 that lie in a common passage are shared by very many documents; a band has spare parts,
 so that both may be left out. A document with more empty parts than that is also joined
-on the smallest hashes of its shingles, of which similar sets must share some. So are
-very small sets.
+on its rarest shingles, of which similar sets must share some. So are very small sets.
 
 A group of similar documents is never expanded into all its pairs: each part links its
 documents to one of them, and other pairs are only compared where these links, once
@@ -22,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +35,7 @@ from tidylake.operators.graph import component_links
 WORDS = 5
 PERCENT = 80  # links need 100 * common shingles >= 80 * shingles of both
 _SMALL = 40  # smaller sets are joined on their shingles
-_PREFIX_SPARE = 3  # shingles that may be left out there, if sets with so few required ones are only similar when equal
+_LONG_WORD = 256  # bytes from which on words get a cryptographic hash
 _SKETCH = 16  # numbers of 64 bits in a sketch that is compared bit by bit
 _BITS = [f"bits_{i}" for i in range(_SKETCH)]
 _BAND = 1.5  # largest size of a band by its smallest
@@ -56,6 +56,8 @@ def shingle_sets(texts: list[bytes | None], words: int = WORDS) -> list[np.ndarr
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
     hashes = np.concatenate((substring_hashes(joined, starts, ends), np.zeros(words, np.uint64)))
+    for i in np.flatnonzero(ends - starts >= _LONG_WORD):  # long words can be made that have equal polynomial hashes
+        hashes[i] = int.from_bytes(blake2b(joined[starts[i]:ends[i]], digest_size=8).digest(), "little")
     scale = [_U(pow(BASE, 2 * k + 1, 1 << 64)) for k in range(words)]
     n = len(starts)
     shingles = mix(sum((hashes[k:n + k] * scale[k] for k in range(words)), np.zeros(n, np.uint64)))
@@ -97,9 +99,7 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[np.nda
     hundredths or more, one group's keys share more than ``spare`` of either set, so
     that many keys of a set may be left out where both leave out by the same order."""
     n = len(shingles)
-    least = -(-percent * n // 100)
-    prefix_spare = _PREFIX_SPARE if percent * (_PREFIX_SPARE + 1) > 100 * _PREFIX_SPARE else 0
-    if least <= prefix_spare:
+    if 100 * n < percent * (n + 1):
         return []  # so small that similar means equal
     lows, bands = _bands(percent)
     own = int(np.searchsorted(lows, n, side="right")) - 1
@@ -115,7 +115,7 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[np.nda
         by_shingle |= spare < 0
         groups.append((mix(odd + _U(band << 48) + filled.astype(np.uint64) * _U(BASE)), band + 1, max(0, spare)))
     if by_shingle:
-        groups.append((shingles[:n - least + 1 + prefix_spare], 0, prefix_spare))
+        groups.append((shingles, 0, -(-percent * n // 100) - 1))
     return groups
 
 
@@ -178,6 +178,18 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "src").join(b, "dst").mapInArrow(lambda x: _verified(x, percent), "src long, dst long")
 
 
+def rare_keys(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The keys (``key``, ``doc_id``) on which documents are joined.
+
+    Keys that very many documents share come from common passages. Each document leaves
+    out its most frequent ones, as many as its group can spare.
+    """
+    by_count = Window.partitionBy("doc_id", "part_group").orderBy(F.desc("n"), "key")
+    keyed = docs.mapInArrow(lambda b: _keys(b, words, percent), "key long, doc_id long, part_group short, spare int")
+    return (keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+            .withColumn("place", F.row_number().over(by_count)).where("place > spare").select("key", "doc_id"))
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of documents connected by similar shingle sets.
 
@@ -199,13 +211,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     apart = stored(copies.select(F.col("src").alias("doc_id")).distinct().join(several, "doc_id", "left_anti"), "jaccard-join/apart")
     firsts = join_narrow(docs.where("doc_id is not null"), apart, "doc_id", "left_anti")
 
-    # Keys that very many documents share come from common passages. Each document leaves
-    # out its most frequent ones, as many as its group can spare.
     by_key = Window.partitionBy("key")
-    by_count = Window.partitionBy("doc_id", "part_group").orderBy(F.desc("n"), "key")
-    keyed = firsts.mapInArrow(lambda b: _keys(b, words, percent), "key long, doc_id long, part_group short, spare int")
-    rare = (keyed.withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1")
-            .withColumn("place", F.row_number().over(by_count)).where("place > spare").select("key", "doc_id"))
+    rare = rare_keys(firsts, words, percent)
     shared = stored(rare.withColumns({"low": F.min("doc_id").over(by_key), "high": F.max("doc_id").over(by_key)}).where("low < high"),
                     "jaccard-join/shared")
     wanted = stored(shared.select("doc_id").distinct(), "jaccard-join/wanted")
