@@ -28,8 +28,11 @@ def _rewired(edges: DataFrame) -> DataFrame:
     return small.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each vertex either has one smaller neighbour or is the smallest of its component."""
+    ends = edges.select(F.col("hi").alias("id"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        edges.select(F.col("lo").alias("id"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    return ends.groupBy("id").agg((F.sum("below") + F.max("above")).alias("roles")).where("roles > 1").isEmpty()
 
 
 def component_links(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -38,10 +41,8 @@ def component_links(spark: SparkSession, edges: DataFrame) -> DataFrame:
     workspace(spark)  # makes sure a reliable checkpoint folder is set
     links = (edges.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct().checkpoint())
-    before, now = None, _state(links)
-    while now != before:
+    while not _are_stars(links):
         links = _rewired(links).checkpoint()
-        before, now = now, _state(links)
     return links.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
 
 
