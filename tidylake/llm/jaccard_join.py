@@ -233,7 +233,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                      & (apart * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
               .select(F.greatest("a.doc_id", "b.doc_id").alias("src"), F.least("a.doc_id", "b.doc_id").alias("dst")).distinct()
               .join(to_ends, ["src", "dst"], "left_anti"))
-    links = links.unionByName(_links(across, sets, percent)).unionByName(copies)
+    links = groups.toDF("src", "dst").unionByName(_links(across, sets, percent)).unionByName(copies)
     component = stored(component_links(spark, stored(links, "jaccard-join/all")), "jaccard-join/components")
     return (join_narrow(sizes, component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
