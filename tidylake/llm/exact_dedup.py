@@ -24,6 +24,9 @@ _DISK_BACKED = {
     _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Files of a fixed first size would outweigh the state where partitions are many.
     _STATE + "rocksdb.allowFAllocate": "false",
+    # All state partitions of an executor share this much memory, instead of each taking its own.
+    _STATE + "rocksdb.boundedMemoryUsage": "true",
+    _STATE + "rocksdb.maxMemoryUsageMB": "200",
 }
 
 
