@@ -120,3 +120,20 @@ def test_near_duplicates_against_all_pairs(spark, sf001):
     for r in got:
         ga, gb = grams[r.title_a], grams[r.title_b]
         assert abs(r.similarity - len(ga & gb) / len(ga | gb)) < 1e-9
+
+
+def test_long_titles_are_compared_with_and_without_broadcast(spark, monkeypatch):
+    from tidylake.operators import titles
+
+    # Made up for the test: long titles of few different words, and two short ones.
+    words = ["graphene", "wetland", "polymer", "estuary"]
+    made = [" ".join(words[(i * k) % 4] for k in range(1, 200)) + f" {i}" for i in range(12)] + ["ab", "é"]
+    current = spark.createDataFrame([(f"W{i}", t) for i, t in enumerate(made)], "work_id string, title string")
+    grams = [_grams(t) for t in made]
+    want = {tuple(sorted((a, b))) for i, a in enumerate(made) for j, b in enumerate(made[:i])
+            if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])}
+    assert want
+    for most in (titles.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(titles, "BROADCAST_BYTES", most)
+        got = titles.near_duplicate_titles(current).collect()
+        assert {(r.title_a, r.title_b) for r in got} == want and len(got) == len(want)
