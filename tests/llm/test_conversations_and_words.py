@@ -197,3 +197,14 @@ def test_signatures_estimate_similarity():
         errors.append((a == b).mean() - 90 / 130)
     assert abs(np.mean(errors)) < 0.02
     assert np.var(errors) < 0.8 * 90 / 130 * 40 / 130 / minhash.SLOTS  # less than independent hashes would give
+
+
+def test_crowded_bands_left_out_at_first_lose_no_group(spark, monkeypatch):
+    # Made up for the test: texts in three families, each with one word changed.
+    texts = [" ".join(f"w{family}_{i if i != 7 * k else 'x'}" for i in range(100)) for family in range(3) for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for spare, crowd in ((minhash.SPARE, minhash.CROWD), (minhash.BANDS, 0)):
+        monkeypatch.setattr(minhash, "SPARE", spare)
+        monkeypatch.setattr(minhash, "CROWD", crowd)
+        got = {r.doc_id: r.component_id for r in minhash.near_duplicate_groups(docs).collect()}
+        assert got == {i: i // 5 * 5 for i in range(15)}

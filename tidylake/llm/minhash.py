@@ -33,7 +33,7 @@ WORDS = 3
 PERCENT = 85  # links need 100 * common shingles >= 85 * shingles of both
 BANDS, ROWS = 32, 5  # a pair at 85% shares no band once in 10**8
 SLOTS = BANDS * ROWS
-SPARE = 2  # crowded bands that a document may leave out; a pair at 85% has no others 2 times in 10**6
+SPARE = 2  # crowded bands that a document leaves out of the first search; the second has them all
 CROWD = 100  # documents that make a band crowded
 
 _BITS = [f"bits_{i}" for i in range(16)]  # numbers of 64 bits
@@ -219,9 +219,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     own = Window.partitionBy("set_no")
     member = stored(join_narrow(keyed, shared, "key", "inner")
                     .withColumns({"weight": F.sum("n").over(own), "place": F.row_number().over(own.orderBy(F.desc("n"), "key"))})
-                    .where((F.col("place") > SPARE) | (F.col("n") <= CROWD)).select("set_no", "key", "weight"), "minhash/members")
-    ends = member.groupBy("key").agg(F.max_by("set_no", F.struct("weight", "set_no")).alias("hub"), F.min("set_no").alias("low"))
-    to_ends = stored(member.join(ends, "key").select("set_no", F.explode(F.array("hub", "low")).alias("end")).where("set_no != end")
+                    .select("set_no", "key", "weight", ((F.col("place") > SPARE) | (F.col("n") <= CROWD)).alias("early")), "minhash/members")
+    early = member.where("early")
+    ends = early.groupBy("key").agg(F.max_by("set_no", F.struct("weight", "set_no")).alias("hub"), F.min("set_no").alias("low"))
+    to_ends = stored(early.join(ends, "key").select("set_no", F.explode(F.array("hub", "low")).alias("end")).where("set_no != end")
                      .select(F.greatest("set_no", "end").alias("src"), F.least("set_no", "end").alias("dst")).distinct(), "minhash/to-ends")
     wanted = member.select("set_no").distinct().join(sets.select("set_no", "owner", "digest"), "set_no")
     wanted = stored(wanted.select("set_no", "digest", F.col("owner").alias("doc_id")), "minhash/wanted")
@@ -231,9 +232,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     # What is left: sets of one band that are not yet in one group. Most differ in too many bits.
     groups = component_links(spark, links).withColumnRenamed("id", "set_no")
-    member = member.join(groups, "set_no", "left").select("key", "set_no", F.coalesce("component", "set_no").alias("component"))
-    split = member.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    left = stored(member.join(split.where("n > 3 and low < high").select("key"), "key").join(sets.select("set_no", "n_shingles", *_BITS), "set_no"), "minhash/open")
+    member = member.join(groups, "set_no", "left").select("key", "set_no", "early", F.coalesce("component", "set_no").alias("component"))
+    split = member.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("early").alias("early"), F.min("component").alias("low"), F.max("component").alias("high"))
+    left = stored(member.drop("early").join(split.where("(n > 2 or not early) and low < high").select("key"), "key").join(sets.select("set_no", "n_shingles", *_BITS), "set_no"), "minhash/open")
     a, b = left.alias("a"), left.alias("b")
     apart = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _BITS), F.lit(0))
     close = ((F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
