@@ -60,3 +60,12 @@ def test_per_key_reports_combine_before_the_shuffle(spark, sf001):
     }
     for name, (df, marker) in cases.items():
         assert marker in plan(df), name
+
+
+def test_works_are_dealt_by_their_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(w.ops, "PAIRS_PER_TASK", 2)
+    sets = spark.createDataFrame([("a", ["x", "y", "z"]), ("b", ["x", "y", "z"]), ("c", ["x"]), ("d", [])], "work_id string, authors array<string>")
+    pairs = sets.agg(w.ops.pair_count()).first()[0]
+    found = w.ops.coauthor_pairs(sets, pairs)
+    assert pairs == 6 and ", 3), REPARTITION_BY_NUM" in plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [("x", "y", 2), ("x", "z", 2), ("y", "z", 2)]
