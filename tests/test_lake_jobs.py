@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
+from tidylake import fs
+from tidylake.operators.cleaning import clean_crossings, flatten_works
 from tidylake.plans import audit, landing, refresh
+from tidylake.plans.lake import new_lake
 from tidylake.sources import pages as paging
+from tidylake.sources.files import read_text_tree
+from tidylake.sources.tables import crossings_raw, work_lines
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -108,3 +113,30 @@ def test_walk_edge_cases(spark):
     got = dict(tuple(r) for r in paging.ingest_summary(df).select(
         "poll_id", "records_ingested").collect())
     assert got == {1: 200, 2: 200, 3: 2, 4: 1, 6: 1, 7: 0, 8: 2}
+
+
+def test_many_polls_share_summary_files_and_are_landed_once(spark):
+    # Made-up recorded pages: 60 polls of one record each.
+    df = spark.createDataFrame([_page(p, 0, [f"W{p}"], None) for p in range(60)],
+                               "poll_id long, poll_ts string, window_from string, "
+                               "window_to string, page_no int, cursor string, body string")
+    df = df.withColumn("poll_ts", F.to_timestamp("poll_ts"))
+    lake = new_lake(spark)
+    summary = f"{lake.root}/audit/landed_polls"
+    landing.land_polls(spark, df.where("poll_id < 50"), lake.landing, summary)
+    assert len(fs.list_files(spark, summary)) < 10
+    landing.land_polls(spark, df, lake.landing, summary)
+    rows = spark.read.parquet(summary).select("poll_id", "records_ingested").collect()
+    assert sorted(tuple(r) for r in rows) == [(p, 1) for p in range(60)]
+    assert read_text_tree(spark, lake.landing).count() == 60
+    assert len(fs.list_files(spark, lake.landing)) == 60
+
+
+def test_cleaning_parses_each_value_once(spark, sf0001):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    works = plan(flatten_works(work_lines(spark, sf0001)))
+    assert works.count("from_json(StructField") == 1
+    crossings = plan(clean_crossings(crossings_raw(spark, sf0001)))
+    assert crossings.count("(January|February") == 1
